@@ -5,38 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import strip_sql
+
 # Accepted text layouts: ISO date and time with a space or 'T', minutes with
 # optional seconds and fraction, an optional trailing 'Z' (UTC); or dd/mm/yyyy hh:mm.
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,6})?)?Z?$"
-_DMY = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2})(:\d{2}(\.\d{1,6})?)?Z?$"
+DMY_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
 
 
-def parse_text_timestamp(col: Column | str) -> Column:
-    """Parse text to ``timestamp_ntz`` value by value; anything unrecognised becomes null.
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_text_timestamp_sql(expr: str) -> str:
+    """Spark SQL parsing text to ``timestamp_ntz``; unrecognised or impossible values give null.
 
-    A timestamp column passes through unchanged.  Text is matched against the
-    accepted layouts, rewritten to ``yyyy-mm-dd hh:mm:ss`` and cast with
-    ``try_cast``, so impossible dates such as zero dates become null instead of
-    raising.
+    Text matching a layout is rewritten to ``yyyy-mm-dd hh:mm:ss[.ffffff]`` and
+    cast with ``try_cast``, so zero dates and junk become null rather than
+    raising, independent of the session time zone.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    s = F.btrim(c.cast("string"), F.lit(" \t\n\r\x0b\x0c"))
-    iso = F.regexp_extract(s, _ISO, 0) != ""
-    dmy = F.regexp_extract(s, _DMY, 0) != ""
-    seconds = F.regexp_extract(s, _ISO, 6)
-    iso_text = F.concat(
-        F.regexp_extract(s, _ISO, 1), F.lit("-"), F.regexp_extract(s, _ISO, 2), F.lit("-"),
-        F.regexp_extract(s, _ISO, 3), F.lit(" "), F.regexp_extract(s, _ISO, 4), F.lit(":"),
-        F.regexp_extract(s, _ISO, 5), F.lit(":"),
-        F.when(seconds == "", F.lit("00")).otherwise(seconds), F.regexp_extract(s, _ISO, 7),
+    s = strip_sql(f"cast({expr} as string)")
+    iso, dmy = _sql_str(ISO_PATTERN), _sql_str(DMY_PATTERN)
+    iso_text = (
+        f"regexp_replace({s}, {iso}, '$1-$2-$3 $4:$5$6')"
     )
-    dmy_text = F.concat(
-        F.regexp_extract(s, _DMY, 3), F.lit("-"), F.regexp_extract(s, _DMY, 2), F.lit("-"),
-        F.regexp_extract(s, _DMY, 1), F.lit(" "), F.regexp_extract(s, _DMY, 4), F.lit(":"),
-        F.regexp_extract(s, _DMY, 5), F.lit(":00"),
+    dmy_text = f"concat(regexp_replace({s}, {dmy}, '$3-$2-$1 $4:$5'), ':00')"
+    return (
+        f"try_cast(CASE WHEN {s} RLIKE {iso} THEN {iso_text} "
+        f"WHEN {s} RLIKE {dmy} THEN {dmy_text} END AS timestamp_ntz)"
     )
-    text = F.when(iso, iso_text).when(dmy, dmy_text)
-    return text.try_cast("timestamp_ntz")
+
+
+def parse_text_timestamp(col: Column | str) -> Column:
+    """Parse text to ``timestamp_ntz`` value by value; anything unrecognised becomes null."""
+    if isinstance(col, str):
+        return F.expr(parse_text_timestamp_sql(f"`{col}`"))
+    raise TypeError("pass a column name")
 
 
 def week_start(ts: Column | str) -> Column:

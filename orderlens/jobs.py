@@ -11,8 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, rollups
-from orderlens.plans import batch, patterns, quality, queue, signal_tables, validation, views, weekly
+from orderlens.operators import approx, cleaning, rings, rollups, sampling
+from orderlens.plans import (
+    batch,
+    controls,
+    memo,
+    models,
+    patterns,
+    quality,
+    queue,
+    segments,
+    signal_tables,
+    validation,
+    views,
+    weekly,
+)
 from orderlens.plans import fact as fact_plan
 from orderlens.session import run_folder
 from orderlens.sources.product_feed import flatten_product_feed
@@ -289,3 +302,67 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
     inputs = _inputs(spark, root)
     return quality.late_arrival_audit(inputs.sessions, inputs.payments)
 
+
+
+# Rescoring, segments, rings ---------------------------------------------------
+
+
+def memo_rule_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every order scored under the memo's printed rule set next to the applied one."""
+    return memo.memo_rule_scores(fact_plan.signal_fact(_inputs(spark, root)))
+
+
+def segment_risk_cube(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    return segments.segment_risk_cube(fact_plan.with_session(fact_plan.scored_orders(inputs), inputs))
+
+
+def device_user_rings(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    return rings.device_user_rings(cleaning.clean_users(inputs.users), cleaning.clean_sessions(inputs.sessions))
+
+
+def ring_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    found = rings.device_user_rings(cleaning.clean_users(inputs.users), cleaning.clean_sessions(inputs.sessions))
+    return rings.ring_risk_rollup(found, fact_plan.scored_orders(inputs))
+
+
+# Approximate screens and sampling ----------------------------------------------
+
+
+def approx_device_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.device_users_estimate(_inputs(spark, root).sessions)
+
+
+def approx_weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.weekly_active_users_estimate(_inputs(spark, root).sessions)
+
+
+def approx_net_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    orders = fact_plan.orders_with_rollups(_inputs(spark, root), ("top_category",))
+    return approx.amount_quantiles(orders, "top_category", "net_amount")
+
+
+def band_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Orders kept with probability 1 (High), 0.1 (Medium), 0.01 (Low), weighted by 1 / probability."""
+    scored = _scored(spark, root).select("order_id", "risk_band")
+    kept = sampling.stratified_sample(scored, "order_id", "risk_band", {"High": 1.0, "Medium": 0.1, "Low": 0.01})
+    return kept.select("order_id", "risk_band", "sample_weight")
+
+
+# Models and controls -------------------------------------------------------------
+
+
+def refund_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.refund_risk_model(_inputs(spark, root), run_folder(spark, "refund-model"))
+
+
+def rto_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.rto_risk_model(_inputs(spark, root), run_folder(spark, "rto-model"))
+
+
+def control_treatment_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Refund and return loss of hash-assigned control and treatment accounts, and their difference."""
+    orders = fact_plan.orders_with_rollups(_inputs(spark, root), ("refunds", "shipments"))
+    return controls.control_treatment_loss(orders)

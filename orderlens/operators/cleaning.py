@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import coerce_double, discount_pct
-from orderlens.functions.text import lower_text, strip_text
+from orderlens.functions.text import lower_text, strip_sql
 from orderlens.operators.dedup import keep_latest
 
 CLEAN_ORDER_COLUMNS = (
@@ -15,31 +14,36 @@ CLEAN_ORDER_COLUMNS = (
 )
 
 
+def _num_sql(col: str, default: str) -> str:
+    v = f"try_cast(`{col}` AS double)"
+    return f"coalesce(nanvl({v}, {default}), {default})"
+
+
 def normalize_orders(orders: DataFrame) -> DataFrame:
     """Row-level cleaning of orders, no deduplication.
 
     Payment method and city are lowercased ('unknown' for null); the coupon
     code is lowercased ('none' for null, a blank code stays ''); the postcode
     keeps its case ('unknown' for null); amounts that are null or NaN become 0
-    and ``discount_pct`` is derived from them.
+    and ``discount_pct`` is derived from them (0 when gross is 0, floored at
+    0, no upper cap).
     """
-    gross = coerce_double("gross_amount", 0.0)
-    disc = coerce_double("discount_amount", 0.0)
-    extra = [c for c in ("_src_file", "_src_row") if c in orders.columns]
-    return orders.select(
-        F.col("order_id"),
-        F.col("user_id"),
-        F.col("session_id"),
-        F.col("order_ts"),
-        gross.alias("gross_amount"),
-        disc.alias("discount_amount"),
-        coerce_double("net_amount", 0.0).alias("net_amount"),
-        discount_pct(gross, disc).alias("discount_pct"),
-        F.coalesce(lower_text("payment_method"), F.lit("unknown")).alias("payment_method"),
-        F.coalesce(lower_text("coupon_id"), F.lit("none")).alias("coupon_id"),
-        F.coalesce(lower_text("shipping_city"), F.lit("unknown")).alias("shipping_city"),
-        F.coalesce(strip_text("shipping_pincode"), F.lit("unknown")).alias("shipping_pincode"),
-        strip_text("order_status").alias("order_status"),
+    gross, disc = _num_sql("gross_amount", "0D"), _num_sql("discount_amount", "0D")
+    extra = [f"`{c}`" for c in ("_src_file", "_src_row") if c in orders.columns]
+    return orders.selectExpr(
+        "order_id",
+        "user_id",
+        "session_id",
+        "order_ts",
+        f"{gross} AS gross_amount",
+        f"{disc} AS discount_amount",
+        f"{_num_sql('net_amount', '0D')} AS net_amount",
+        f"greatest(CASE WHEN {gross} = 0D THEN 0D ELSE {disc} / {gross} * 100D END, 0D) AS discount_pct",
+        f"coalesce(lower({strip_sql('payment_method')}), 'unknown') AS payment_method",
+        f"coalesce(lower({strip_sql('coupon_id')}), 'none') AS coupon_id",
+        f"coalesce(lower({strip_sql('shipping_city')}), 'unknown') AS shipping_city",
+        f"coalesce({strip_sql('shipping_pincode')}, 'unknown') AS shipping_pincode",
+        f"{strip_sql('order_status')} AS order_status",
         *extra,
     )
 

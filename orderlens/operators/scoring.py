@@ -1,7 +1,9 @@
 """Explainable score, band, top three reasons and the recommended action.
 
-All of it is column arithmetic on one row, kept inside whole-stage codegen;
-the reasons use a small array sort that stays in the JVM.
+All of it is column arithmetic on one row, kept inside the JVM.  The
+expressions are generated as Spark SQL text from the rule set, so a rule set
+with any number of signals becomes one parsed expression rather than
+hundreds of individually built column objects.
 """
 
 from __future__ import annotations
@@ -11,47 +13,38 @@ from pyspark.sql import functions as F
 
 from orderlens import config
 from orderlens.config import RuleSet
-from orderlens.functions.numeric import clamp01
 
 
-def contribution(signal: config.Signal) -> Column:
+def contribution_sql(signal: config.Signal) -> str:
     """weight × signal clipped to [0, 1] (null as 0), rounded to 6 decimals."""
-    return F.round(F.lit(float(signal.weight)) * clamp01(F.col(signal.column)), 6)
-
-
-def score_columns(rules: RuleSet, prefix: str = "") -> dict[str, Column]:
-    """``risk_score``, ``risk_band`` and ``reason_1..3`` for the rule set.
-
-    The score is the sum of contributions rounded half to even and clipped to
-    0-100; it is not divided by the weight sum.  Reasons are the codes of the
-    three largest positive contributions, equal contributions in rule order,
-    padded with ''.
-    """
-    contribs = [contribution(s) for s in rules.signals]
-    total = contribs[0]
-    for c in contribs[1:]:
-        total = total + c
-    score = F.least(F.greatest(F.rint(F.round(total, 6)), F.lit(0.0)), F.lit(100.0)).cast("int")
-    entries = F.array(
-        *[
-            F.struct(
-                (-c).alias("neg"),
-                F.lit(i).alias("pos"),
-                F.lit(s.code).alias("code"),
-            )
-            for i, (c, s) in enumerate(zip(contribs, rules.signals))
-        ]
+    v = f"least(greatest(coalesce(cast(`{signal.column}` as double), 0D), 0D), 1D)"
+    return f"round({float(signal.weight)}D * {v}, 6)"
+
+
+def score_sql(rules: RuleSet) -> str:
+    """Sum of contributions, rounded half to even, clipped to 0-100; not divided by the weight sum."""
+    total = " + ".join(contribution_sql(s) for s in rules.signals)
+    return f"cast(least(greatest(rint(round({total}, 6)), 0D), 100D) as int)"
+
+
+def reasons_sql(rules: RuleSet) -> str:
+    """Reason codes sorted by contribution (largest first), ties in rule order, positives only."""
+    entries = ", ".join(
+        f"named_struct('neg', -({contribution_sql(s)}), 'pos', {i}, 'code', '{s.code}')"
+        for i, s in enumerate(rules.signals)
     )
-    ranked = F.array_sort(F.filter(entries, lambda e: e["neg"] < 0))
-    cols: dict[str, Column] = {f"{prefix}risk_score": score}
-    cols[f"{prefix}risk_band"] = band(F.col(f"{prefix}risk_score"), rules)
-    for i in range(3):
-        cols[f"{prefix}reason_{i + 1}"] = F.coalesce(F.get(ranked, i)["code"], F.lit(""))
-    return cols
+    return f"transform(array_sort(filter(array({entries}), e -> e.neg < 0D)), e -> e.code)"
 
 
-def band(score: Column, rules: RuleSet) -> Column:
+def band_sql(score_col: str, rules: RuleSet) -> str:
     """Low below ``medium_from``, Medium below ``high_from``, else High."""
+    return (
+        f"CASE WHEN `{score_col}` >= {rules.high_from} THEN 'High' "
+        f"WHEN `{score_col}` >= {rules.medium_from} THEN 'Medium' ELSE 'Low' END"
+    )
+
+
+def band(score: Column, rules: RuleSet) -> Column:
     return (
         F.when(score >= rules.high_from, F.lit("High"))
         .when(score >= rules.medium_from, F.lit("Medium"))
@@ -60,34 +53,44 @@ def band(score: Column, rules: RuleSet) -> Column:
 
 
 def add_score(fact: DataFrame, rules: RuleSet = config.APPLIED_RULES, prefix: str = "") -> DataFrame:
-    """Add score, band and reasons; absent signal columns count as 0."""
-    missing = {s.column: F.lit(0.0) for s in rules.signals if s.column not in fact.columns}
+    """Add ``{prefix}risk_score``, ``risk_band`` and ``reason_1..3``; absent signals count as 0."""
+    present = set(fact.columns)
+    missing = {s.column: F.lit(0.0) for s in rules.signals if s.column not in present}
     df = fact.withColumns(missing) if missing else fact
-    cols = score_columns(rules, prefix)
-    score_name = f"{prefix}risk_score"
-    df = df.withColumn(score_name, cols.pop(score_name))
-    return df.withColumns(cols)
+    score = f"{prefix}risk_score"
+    df = df.withColumns({score: F.expr(score_sql(rules)), "_reasons": F.expr(reasons_sql(rules))})
+    df = df.withColumns(
+        {
+            f"{prefix}risk_band": F.expr(band_sql(score, rules)),
+            **{f"{prefix}reason_{i + 1}": F.expr(f"coalesce(get(_reasons, {i}), '')") for i in range(3)},
+        }
+    )
+    return df.drop("_reasons")
 
 
-def recommended_action(
-    band_col: str = "risk_band", reasons: tuple[str, str, str] = ("reason_1", "reason_2", "reason_3")
-) -> Column:
-    """First matching control rule from the band and the three reasons only."""
-    rs = F.array(*[F.col(r) for r in reasons])
+def action_sql(band_col: str = "risk_band", reasons: tuple[str, str, str] = ("reason_1", "reason_2", "reason_3")) -> str:
+    """First matching control rule, reading only the band and the three reasons."""
+    rs = "array(" + ", ".join(f"`{r}`" for r in reasons) + ")"
 
-    def has(*codes: str) -> Column:
-        return F.arrays_overlap(rs, F.array(*[F.lit(c) for c in codes]))
+    def has(*codes: str) -> str:
+        return f"arrays_overlap({rs}, array({', '.join(repr(c) for c in codes)}))"
 
-    b = F.col(band_col)
-    high = b == "High"
-    medium = b == "Medium"
+    b = f"`{band_col}`"
     return (
-        F.when(high & has("DEVICE_REUSE", "PINCODE_REUSE") & has("NEW_USER_COUPON", "NEW_USER"),
-               F.lit(config.HOLD_FOR_MANUAL_REVIEW))
-        .when(high & has("PAYMENT_FAIL_SPIKE"), F.lit(config.CALL_VERIFICATION))
-        .when(high & has("HIGH_RTO_PINCODE") & has("COD_ORDER"), F.lit(config.OTP_ADDRESS_CONFIRMATION))
-        .when(high, F.lit(config.MANUAL_REVIEW))
-        .when(medium & has("HIGH_DISCOUNT", "NEW_USER_COUPON"), F.lit(config.SOFT_FRICTION_OTP))
-        .when(medium, F.lit(config.MONITOR))
-        .otherwise(F.lit(config.ALLOW))
+        f"CASE WHEN {b} = 'High' AND {has('DEVICE_REUSE', 'PINCODE_REUSE')} AND {has('NEW_USER_COUPON', 'NEW_USER')} "
+        f"THEN '{config.HOLD_FOR_MANUAL_REVIEW}' "
+        f"WHEN {b} = 'High' AND {has('PAYMENT_FAIL_SPIKE')} THEN '{config.CALL_VERIFICATION}' "
+        f"WHEN {b} = 'High' AND {has('HIGH_RTO_PINCODE')} AND {has('COD_ORDER')} "
+        f"THEN '{config.OTP_ADDRESS_CONFIRMATION}' "
+        f"WHEN {b} = 'High' THEN '{config.MANUAL_REVIEW}' "
+        f"WHEN {b} = 'Medium' AND {has('HIGH_DISCOUNT', 'NEW_USER_COUPON')} THEN '{config.SOFT_FRICTION_OTP}' "
+        f"WHEN {b} = 'Medium' THEN '{config.MONITOR}' "
+        f"ELSE '{config.ALLOW}' END"
     )
+
+
+def recommended_action(
+    band_col: str = "risk_band", reasons: tuple[str, str, str] = ("reason_1", "reason_2", "reason_3")
+) -> Column:
+    """First matching control rule from the band and the three reasons only."""
+    return F.expr(action_sql(band_col, reasons))

@@ -264,3 +264,62 @@ def with_scored(select: str) -> str:
 ORDER_RISK_SCORE_SQL = with_scored(
     "SELECT order_id, risk_score, risk_band, reason_1, reason_2, reason_3 FROM scored"
 )
+
+
+CLEAN_ORDERS_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM orders_clean"
+CLEAN_USERS_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM users_clean"
+CLEAN_SESSIONS_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM sessions_clean"
+COUPON_LOOKUP_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM coupon_lookup"
+PRODUCT_CATALOG_SQL = f"WITH {CATALOG_CTES}\nSELECT * FROM catalog"
+
+ORDER_ITEM_ROLLUP_SQL = f"WITH {ROLLUP_CTES}\nSELECT * FROM item_rollup"
+ORDER_TOP_CATEGORY_SQL = f"WITH {ROLLUP_CTES}\nSELECT * FROM top_category"
+PAYMENT_ROLLUP_SQL = (
+    f"WITH {ROLLUP_CTES}\nSELECT *, CAST({_fail_score('failed_attempts')} AS DOUBLE) "
+    "AS payment_failed_attempts_score FROM payment_rollup"
+)
+REFUND_ROLLUP_SQL = f"WITH {ROLLUP_CTES}\nSELECT * FROM refund_rollup"
+SHIPMENT_ROLLUP_SQL = f"WITH {ROLLUP_CTES}\nSELECT * FROM shipment_rollup"
+
+ORDER_DISCOUNT_SIGNALS_SQL = with_scored(
+    "SELECT order_id, discount_pct, high_discount_flag, coupon_used_flag, cod_flag FROM scored"
+)
+NEW_USER_SIGNALS_SQL = with_scored(
+    "SELECT order_id, days_since_signup, new_user_flag, new_user_plus_coupon FROM scored"
+)
+USER_COUPON_REPEAT_SQL = with_scored(
+    "SELECT order_id, user_id, coupon_orders_user, coupon_repeat_user_flag FROM scored"
+)
+DEVICE_COUPON_REUSE_SQL = with_scored(
+    "SELECT order_id, device_id, coupon_users_per_device, coupon_device_reuse_flag FROM scored"
+)
+REFUND_HISTORY_SIGNAL_SQL = with_scored(
+    "SELECT order_id, prior_refunds_count, refund_history_user_flag FROM scored"
+)
+PINCODE_RTO_SIGNAL_SQL = with_scored(
+    "SELECT order_id, shipping_pincode, pincode_rto_rate, high_rto_pincode_flag FROM scored"
+)
+PINCODE_REUSE_SIGNAL_SQL = with_scored("SELECT order_id, pincode_orders_count, pincode_reuse_score FROM scored")
+DEVICE_REUSE_SIGNAL_SQL = with_scored(
+    "SELECT order_id, device_id, device_orders_count, device_reuse_score FROM scored"
+)
+NET_AMOUNT_OUTLIERS_SQL = with_scored(
+    "SELECT order_id, top_category, net_amount_z, value_outlier_flag FROM scored"
+)
+CATEGORY_AMOUNT_STATS_SQL = with_scored(
+    """SELECT top_category, count(*) AS orders, avg(net_amount) AS mean_net_amount,
+  stddev_pop(net_amount) AS std_net_amount,
+  count(*) >= 5 AND stddev_pop(net_amount) > 0 AS scored,
+  CAST(sum(value_outlier_flag) AS BIGINT) AS outliers
+FROM scored GROUP BY top_category"""
+)
+RECOMMENDED_ACTION_SQL = with_scored(f"SELECT order_id, risk_band, {ACTION_SQL} AS recommended_action FROM scored")
+VALIDATE_FACT_SQL = with_scored(
+    """SELECT count(*) AS fact_rows, count(DISTINCT order_id) AS distinct_orders,
+  count(*) - count(DISTINCT order_id) AS surplus_rows,
+  count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids,
+  count(*) FILTER (WHERE risk_score < 0 OR risk_score > 100) AS scores_out_of_range,
+  count(*) - count(DISTINCT order_id) = 0 AND count(*) FILTER (WHERE order_id IS NULL) = 0
+    AND count(*) FILTER (WHERE risk_score < 0 OR risk_score > 100) = 0 AS valid
+FROM scored s LEFT JOIN coupon_lookup c ON s.coupon_id = c.coupon_id"""
+)

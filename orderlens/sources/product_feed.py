@@ -15,50 +15,50 @@ over the feed's partitions like any other scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import strip_text
+from orderlens.functions.text import strip_sql
 
 ID_KEYS = ("product_id", "id", "sku")
 CATEGORY_KEYS = ("category", "product_category")
 
 
-def _kind(v: Column) -> Column:
+def _kind(v: str) -> str:
     """Upper-case type name of a variant value (OBJECT, ARRAY, STRING, BIGINT, ...)."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z_]+)", 1)
+    return f"regexp_extract(schema_of_variant({v}), '^([A-Z_]+)', 1)"
 
 
-def _truthy_text(element: Column, key: str) -> Column:
-    """The field as text when it is truthy, else null."""
-    field = F.try_variant_get(element, f"$.{key}", "variant")
+def _truthy_text(element: str, key: str) -> str:
+    """SQL for the field as text when it is truthy, else null."""
+    field = f"try_variant_get({element}, '$.{key}', 'variant')"
+    text = f"try_variant_get({element}, '$.{key}', 'string')"
+    number = f"try_variant_get({element}, '$.{key}', 'double')"
     kind = _kind(field)
-    text = F.try_variant_get(element, f"$.{key}", "string")
-    number = F.try_variant_get(element, f"$.{key}", "double")
-    truthy = (
-        F.when(field.isNull() | F.is_variant_null(field), F.lit(False))
-        .when(kind == "STRING", text != "")
-        .when(kind == "BOOLEAN", text == "true")
-        .when(kind.isin("OBJECT", "ARRAY"), F.lit(False))
-        .otherwise(F.coalesce(number != 0, F.lit(False)))
+    return (
+        f"CASE WHEN {field} IS NULL OR is_variant_null({field}) THEN NULL "
+        f"WHEN {kind} = 'STRING' THEN nullif({text}, '') "
+        f"WHEN {kind} = 'BOOLEAN' THEN CASE WHEN {text} = 'true' THEN {text} END "
+        f"WHEN {kind} IN ('OBJECT', 'ARRAY') THEN NULL "
+        f"WHEN coalesce({number} <> 0D, false) THEN {text} END"
     )
-    return F.when(truthy, text)
+
+
+ELEMENTS_SQL = (
+    "CASE WHEN {kind} = 'OBJECT' AND try_variant_get(v, '$.products', 'variant') IS NOT NULL "
+    "THEN coalesce(try_variant_get(v, '$.products', 'array<variant>'), cast(array() as array<variant>)) "
+    "WHEN {kind} = 'OBJECT' THEN array(v) "
+    "WHEN {kind} = 'ARRAY' THEN try_variant_get(v, '$', 'array<variant>') END"
+).format(kind=_kind("v"))
 
 
 def flatten_product_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Distinct ``(product_id, category)`` pairs over the whole feed."""
-    v = F.try_parse_json(F.col(payload_col))
-    kind = _kind(v)
-    products = F.try_variant_get(v, "$.products", "array<variant>")
-    has_products = (kind == "OBJECT") & F.try_variant_get(v, "$.products", "variant").isNotNull()
-    elements = (
-        F.when(has_products, F.coalesce(products, F.array().cast("array<variant>")))
-        .when(kind == "OBJECT", F.array(v))
-        .when(kind == "ARRAY", F.try_variant_get(v, "$", "array<variant>"))
+    parsed = feed.select(F.expr(f"try_parse_json(`{payload_col}`)").alias("v"))
+    elements = parsed.select(F.explode(F.expr(ELEMENTS_SQL)).alias("e")).where(F.expr(f"{_kind('e')} = 'OBJECT'"))
+    pid = "coalesce(" + ", ".join(_truthy_text("e", k) for k in ID_KEYS) + ")"
+    cat = "coalesce(" + ", ".join(_truthy_text("e", k) for k in CATEGORY_KEYS) + ", 'unknown')"
+    pairs = elements.select(
+        F.expr(strip_sql(pid)).alias("product_id"), F.expr(strip_sql(cat)).alias("category")
     )
-    exploded = feed.select(F.explode(elements).alias("e")).where(_kind(F.col("e")) == "OBJECT")
-    e = F.col("e")
-    pid = F.coalesce(*[_truthy_text(e, k) for k in ID_KEYS])
-    cat = F.coalesce(*[_truthy_text(e, k) for k in CATEGORY_KEYS], F.lit("unknown"))
-    pairs = exploded.select(strip_text(pid).alias("product_id"), strip_text(cat).alias("category"))
     return pairs.where(F.col("product_id").isNotNull()).distinct()

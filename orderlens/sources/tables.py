@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import snake_case, strip_text
-from orderlens.functions.timecols import parse_text_timestamp
+from orderlens.functions.text import snake_case, strip_sql
+from orderlens.functions.timecols import parse_text_timestamp_sql
 
 # Declared column types of each input, in the order they are landed.
 SCHEMAS: dict[str, str] = {
@@ -100,9 +100,9 @@ def with_row_position(df: DataFrame, fmt: str = "parquet") -> DataFrame:
 def standardize(df: DataFrame) -> DataFrame:
     """Snake-case the column names and strip every text value (tabs included)."""
     renamed = df.toDF(*[snake_case(c) for c in df.columns])
-    return renamed.select(
-        [
-            strip_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+    return renamed.selectExpr(
+        *[
+            f"{strip_sql(f'`{f.name}`')} AS `{f.name}`" if isinstance(f.dataType, T.StringType) else f"`{f.name}`"
             for f in renamed.schema.fields
         ]
     )
@@ -114,24 +114,24 @@ def conform(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     Timestamp columns held as text are parsed value by value (bad values become
     null); other casts use ``try_cast`` so a stray value never fails the job.
     """
-    present = set(df.columns)
+    schema = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared_schema(name).fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        src = df.schema[field.name].dataType
-        c = F.col(field.name)
-        if src == field.dataType:
-            cols.append(c)
+        target = field.dataType.simpleString()
+        q = f"`{field.name}`"
+        src = schema.get(field.name)
+        if src is None:
+            cols.append(f"CAST(NULL AS {target}) AS {q}")
+        elif src == field.dataType:
+            cols.append(q)
         elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(src, T.StringType):
-            cols.append(parse_text_timestamp(c).alias(field.name))
+            cols.append(f"{parse_text_timestamp_sql(q)} AS {q}")
         elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(src, T.TimestampType):
-            cols.append(c.cast("timestamp_ntz").alias(field.name))
+            cols.append(f"CAST({q} AS timestamp_ntz) AS {q}")
         else:
-            cols.append(c.try_cast(field.dataType).alias(field.name))
-    cols.extend(F.col(k) for k in keep if k in present)
-    return df.select(cols)
+            cols.append(f"try_cast({q} AS {target}) AS {q}")
+    cols.extend(f"`{k}`" for k in keep if k in schema)
+    return df.selectExpr(*cols)
 
 
 class RawInputs:
