@@ -58,6 +58,11 @@ SCHEMAS: dict[str, str] = {
 
 INPUT_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Schemas of the inputs as they arrive, before typing: export times are text.
+ARRIVAL_SCHEMAS: dict[str, str] = {
+    name: ddl.replace("created_at timestamp_ntz", "created_at string") for name, ddl in SCHEMAS.items()
+}
+
 # Inputs whose later versions replace earlier ones; they carry row positions.
 ORDERED_INPUTS = ("shop_users", "shop_sessions", "shop_orders")
 

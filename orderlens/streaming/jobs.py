@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import lower_text, strip_text
 from orderlens.operators import cleaning
 from orderlens.operators.rollups import failed_attempts_score, payment_flags
-from orderlens.sources.tables import SCHEMAS
+from orderlens.sources.tables import ARRIVAL_SCHEMAS, SCHEMAS
 from orderlens.streaming.store import BatchLog, file_stream, latest_per_key, run_until_caught_up
 
 LATENESS = "INTERVAL 7 DAYS"
@@ -202,3 +202,58 @@ def refund_history_alerts_stream(
         .agg(F.count(F.lit(1)).alias("refunded_orders"))
         .where(F.col("refunded_orders") >= min_orders)
     )
+
+
+# Orders -----------------------------------------------------------------------
+
+
+def live_order_scoring_stream(
+    spark: SparkSession, source: str, inputs, state: str, trigger: dict | None = None
+) -> DataFrame:
+    """Score orders as they arrive, with every signal recomputed over all orders seen so far.
+
+    ``source`` receives raw order rows; ``inputs`` (a ``RawInputs``) supplies
+    the other tables.  Each micro-batch logs its raw rows, then scores the
+    orders it carried against the current state of all logged orders and
+    appends those scores to a score log, so each arrival gets a score when it
+    lands.  The returned table rescoring every known order with the latest
+    state is the refreshed view.
+    """
+    from orderlens.plans import fact as fact_plan
+    from orderlens.plans.queue import with_action
+    from orderlens.sources.tables import RawInputs, conform, standardize
+
+    order_schema = SCHEMAS["shop_orders"]
+    raw_log = BatchLog(f"{state}/orders", f"{order_schema}, _src_row bigint")
+    score_log = BatchLog(
+        f"{state}/scores",
+        "order_id bigint, risk_score int, risk_band string, reason_1 string, reason_2 string, reason_3 string, "
+        "recommended_action string",
+    )
+
+    def current_inputs(session: SparkSession) -> RawInputs:
+        def load(name: str) -> DataFrame:
+            if name != "shop_orders":
+                return inputs.table(name)
+            logged = raw_log.read(session)
+            return logged.withColumn("_src_file", F.format_string("%020d", F.col("batch_id"))).drop("batch_id")
+
+        return RawInputs(load)
+
+    def score(session: SparkSession) -> DataFrame:
+        return with_action(fact_plan.scored_orders(current_inputs(session))).select(
+            "order_id", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3", "recommended_action"
+        )
+
+    stream = file_stream(spark, source, ARRIVAL_SCHEMAS["shop_orders"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = conform(standardize(batch), "shop_orders").withColumn(
+            "_src_row", F.monotonically_increasing_id()
+        )
+        raw_log.append(rows, batch_id)
+        arrived = batch.select("order_id").distinct()
+        score_log.append(score(batch.sparkSession).join(arrived, "order_id", "left_semi"), batch_id)
+
+    _start(stream, sink, f"{state}/checkpoint", trigger)
+    return score(spark)
