@@ -323,3 +323,20 @@ VALIDATE_FACT_SQL = with_scored(
     AND count(*) FILTER (WHERE risk_score < 0 OR risk_score > 100) = 0 AS valid
 FROM scored s LEFT JOIN coupon_lookup c ON s.coupon_id = c.coupon_id"""
 )
+
+
+def _memo_sql() -> str:
+    from orderlens.config import MEMO_RULES
+
+    return f"""WITH {CLEAN_CTES},
+{ROLLUP_CTES},
+{signal_ctes(MEMO_RULES, 'memo_')},
+memo_scored AS ({score_select(MEMO_RULES, 'memo_signals', 'memo_')}),
+{signal_ctes(APPLIED_RULES)},
+scored AS ({score_select(APPLIED_RULES, 'signals')})
+SELECT m.order_id, m.memo_risk_score AS memo_score, m.memo_risk_band AS memo_band, m.memo_reason_1,
+  m.memo_reason_2, m.memo_reason_3, s.risk_score AS applied_score, s.risk_band AS applied_band
+FROM memo_scored m JOIN scored s ON m.order_id = s.order_id"""
+
+
+MEMO_RULE_SCORES_SQL = _memo_sql()

@@ -214,3 +214,17 @@ SAVINGS_ESTIMATE_SQL = with_scored(
     """SELECT coalesce(sum(refund_amount), 0) AS loss_proxy, 0.2 AS preventable_share, 0.5 AS capture_rate,
   coalesce(sum(refund_amount), 0) * 0.2 * 0.5 AS estimated_savings FROM scored"""
 )
+
+SEGMENT_RISK_CUBE_SQL = with_scored(
+    """SELECT CASE WHEN grouping(channel) = 1 THEN 'ALL' ELSE channel END AS channel,
+  CASE WHEN grouping(device_type) = 1 THEN 'ALL' ELSE device_type END AS device_type,
+  CASE WHEN grouping(user_type) = 1 THEN 'ALL' ELSE user_type END AS user_type,
+  count(*) AS orders, avg(risk_score) AS avg_risk, sum(refund_amount) AS refund_amount,
+  CAST(sum(rto_flag) AS BIGINT) AS rto, count(*) FILTER (WHERE risk_band = 'High') AS high_orders
+FROM (
+  SELECT coalesce(lower(s.channel), 'unknown') AS channel, coalesce(lower(s.device_type), 'unknown') AS device_type,
+    CASE WHEN o.new_user_flag = 1 THEN 'new' ELSE 'returning' END AS user_type,
+    o.risk_score, o.refund_amount, o.rto_flag, o.risk_band
+  FROM scored o LEFT JOIN sessions_clean s ON o.session_id = s.session_id
+) GROUP BY CUBE (channel, device_type, user_type)"""
+)

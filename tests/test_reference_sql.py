@@ -59,6 +59,8 @@ CASES = {
     "headline_kpis": (jobs.headline_kpis, report_sql.HEADLINE_KPIS_SQL),
     "reason_frequency": (jobs.reason_frequency, report_sql.REASON_FREQUENCY_SQL),
     "savings_estimate": (jobs.savings_estimate, report_sql.SAVINGS_ESTIMATE_SQL),
+    "memo_rule_scores": (jobs.memo_rule_scores, fact_sql.MEMO_RULE_SCORES_SQL),
+    "segment_risk_cube": (jobs.segment_risk_cube, report_sql.SEGMENT_RISK_CUBE_SQL),
 }
 
 
