@@ -103,7 +103,9 @@ def attach_user_and_device_stats(orders: DataFrame, users: DataFrame) -> DataFra
     user take the 'unknown' device row, a one-row table broadcast by an
     equi-join, so null keys never pile into one shuffle partition.
     """
-    per_user, per_device = user_and_device_stats(orders, users)
+    per_user, per_device = user_and_device_stats(
+        orders.select("user_id", "coupon_used_flag", "refund_flag"), users
+    )
     known = per_user.where(F.col("user_id").isNotNull())
     unknown_row = per_device.where(F.col("device_id") == F.lit(UNKNOWN)).select(
         F.col("device_id").alias("_nouser_device"),

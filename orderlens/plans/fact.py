@@ -76,18 +76,23 @@ def orders_with_rollups(inputs: RawInputs, parts: tuple[str, ...] | None = None)
 
 
 def signal_fact(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> DataFrame:
-    """Cleaned orders with user columns, rollups and every signal (not yet scored)."""
+    """Cleaned orders with user columns, rollups and every signal (not yet scored).
+
+    All group statistics are aggregated from one base (orders, rollups, user
+    columns) and joined back to it, so the plan holds the base a fixed number
+    of times instead of growing with every statistic.
+    """
     df = orders_with_rollups(inputs)
     df = df.withColumns(signals.order_flags(rules))
     users = cleaning.clean_users(inputs.users)
-    df = df.join(
-        users.select("user_id", "signup_ts", "home_city", "home_pincode"), "user_id", "left"
+    base = df.join(users.select("user_id", "signup_ts", "home_city", "home_pincode"), "user_id", "left")
+    base = base.withColumns(
+        {**signals.new_user_columns(rules), "discount_severity_score": signals.discount_severity(rules)}
     )
-    df = df.withColumns(signals.new_user_columns(rules))
-    df = df.withColumn("discount_severity_score", signals.discount_severity(rules))
-    df = signals.attach_user_and_device_stats(df, users)
-    df = df.join(signals.pincode_stats(df), "shipping_pincode", "left")
-    cats = signals.category_stats(df)
+    pins = signals.pincode_stats(base.select("shipping_pincode", "rto_flag"))
+    cats = signals.category_stats(base.select("top_category", "net_amount"))
+    df = signals.attach_user_and_device_stats(base, users)
+    df = df.join(pins, "shipping_pincode", "left")
     df = df.join(cats, "top_category", "left").withColumn("net_amount_z", signals.zscore())
     df = df.drop("category_orders", "category_mean", "category_std")
     return df.withColumns(signals.threshold_flags(rules))

@@ -81,6 +81,9 @@ def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
             df = reader.option("header", True).option("escape", '"').csv(path)
         elif fmt == "json":
             df = reader.json(path)
+        elif fmt == "parquet" and name in ARRIVAL_SCHEMAS:
+            # The stored types are declared, so planning skips reading file footers.
+            df = reader.schema(ARRIVAL_SCHEMAS[name]).parquet(path)
         else:
             df = reader.format(fmt).load(path)
         df.schema  # resolve now so a missing path fails here
