@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlens import config
 from orderlens.config import RuleSet
 from orderlens.operators import cleaning, rollups, scoring, signals
+from orderlens.session import checkpoint_root
 from orderlens.sources.product_feed import flatten_product_feed
 from orderlens.sources.tables import RawInputs
 
@@ -79,8 +80,10 @@ def signal_fact(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> Dat
     """Cleaned orders with user columns, rollups and every signal (not yet scored).
 
     All group statistics are aggregated from one base (orders, rollups, user
-    columns) and joined back to it, so the plan holds the base a fixed number
-    of times instead of growing with every statistic.
+    columns) and joined back to it.  The base feeds four branches, so it is
+    checkpointed once to the shared checkpoint folder: the deduplication and
+    rollup joins run once instead of once per branch, the later plan stays
+    small, and a lost executor re-reads the base rather than recomputing it.
     """
     df = orders_with_rollups(inputs)
     df = df.withColumns(signals.order_flags(rules))
@@ -89,6 +92,8 @@ def signal_fact(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> Dat
     base = base.withColumns(
         {**signals.new_user_columns(rules), "discount_severity_score": signals.discount_severity(rules)}
     )
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
     pins = signals.pincode_stats(base.select("shipping_pincode", "rto_flag"))
     cats = signals.category_stats(base.select("top_category", "net_amount"))
     df = signals.attach_user_and_device_stats(base, users)
