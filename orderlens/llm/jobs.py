@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import packing, quality_classifier, toxicity, warc
+from orderlens.llm import chat_format, decontamination, packing, quality_classifier, secrets, toxicity, warc
 from orderlens.llm.quality_rules import quality_rules
 from orderlens.llm.token_counts import read_vocabulary, token_counts
 from orderlens.session import run_folder
@@ -65,3 +65,36 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scored = quality_classifier.score(docs, quality_classifier.fit(docs, _table(spark, folder, "labels")))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of the pattern spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "format")), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item, with the items."""
+    return decontamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_examples(conversations: DataFrame) -> DataFrame:
+    """Write conversations as training examples, read them back, and describe each conversation by digests."""
+    restored = chat_format.read_examples(chat_format.chat_examples(conversations))
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return restored.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
