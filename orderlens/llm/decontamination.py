@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Items up to twice as long as the shortest of their partition share its sketch length.
-SIZE_STEP = 2
 
 
 def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
@@ -30,7 +28,7 @@ def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """item_id, shingle and n_shingles for each hash of each item's sketch."""
     found = items.select("item_id", F.array_sort("shingles").alias("shingles"), F.size("shingles").alias("n_shingles"))
-    longest = F.pow(F.lit(SIZE_STEP), F.floor(F.log(F.lit(float(SIZE_STEP)), "n_shingles")) + 1)  # of the size partition
+    longest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1)  # a size partition ends at a power of two
     length = (F.floor(longest * (1 - containment) + 1e-9) + 1).cast("int")
     return found.select("item_id", "n_shingles", F.explode(F.slice("shingles", F.lit(1), length)).alias("shingle"))
 

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import chat_format, decontamination, packing, quality_classifier, secrets, toxicity, warc
+from orderlens.llm.jaccard_join import similarity_groups
 from orderlens.llm.quality_rules import quality_rules
 from orderlens.llm.token_counts import read_vocabulary, token_counts
 from orderlens.session import run_folder
 
+#: Documents of a lower quality score are rejected.
+LEAST_QUALITY = 0.3
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -49,7 +53,12 @@ def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pack_texts(_table(spark, folder, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Place of every piece of ``docs`` in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -64,7 +73,7 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is of good quality, learned from the labels that aren't held out."""
     docs = _table(spark, folder, "documents")
     scored = quality_classifier.score(docs, quality_classifier.fit(docs, _table(spark, folder, "labels")))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +107,8 @@ def conversation_examples(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    return similarity_groups(_table(spark, folder, "documents"))

@@ -112,6 +112,12 @@ def fit(docs: DataFrame, labels: DataFrame, target: str = "quality", most_per_cl
     return fit_rows(rows, np.array([r.label for r in chosen], dtype=np.int64), class_share(labels, target))
 
 
+def chances(texts: pa.Array, model: Model) -> np.ndarray:
+    """The model's chance of label 1 for each text."""
+    margins = np.array([_margin(row, model.ratios, model.weights) for row in ngram_numbers(texts)], dtype=float)
+    return 1 / (1 + np.exp(-np.clip(model.slope * margins + model.intercept, -30, 30)))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, held_out and score (the chance of label 1) of every document.
 
@@ -121,10 +127,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, weights, slope, intercept = shared.value
         for batch in batches:
-            margins = np.array([_margin(row, ratios, weights) for row in ngram_numbers(batch.column(1))], dtype=float)
-            scores = 1 / (1 + np.exp(-np.clip(slope * margins + intercept, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chances(batch.column(1), shared.value), pa.float64())], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(judge, "doc_id long, score double").select("doc_id", held_out().alias("held_out"), "score")
+
+
+def filter_documents(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """The rows of ``docs`` whose score is at least ``least``, with all their columns, in one pass and without a join."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chances(batch.column(at), shared.value) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
