@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,10 @@ from orderlens.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs. Only its last sequences can stay part-filled, so more would save nothing.
 PIECES_PER_TASK = 250_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+_MARKS = string.punctuation.encode()
+#: The one letter whose lower-case form ends in a mark.
+_DOTTED_I = "\u0130".encode()
 
 
 class _WordIds(dict):
@@ -26,22 +31,32 @@ class _WordIds(dict):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        core = word.rstrip(_MARKS)
+        if core and core != word and b"<|" not in word and core.decode()[-1].isalnum() and not core.endswith(_DOTTED_I):
+            ids = self[core] + self[word[len(core) :]]  # marks after a letter or digit are tokens of their own
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> _WordIds:
+    """Kept by a Python worker from task to task."""
+    return _WordIds(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """doc_id, piece, start, length and ids (little-endian 32-bit) of every document's pieces.
 
     Each text gets ``end_id`` at its end; only texts longer than ``tokens`` are cut. The tokenizer must
-    drop white space and never join characters across it. A null or empty text is one piece that holds
+    lower letters, drop white space and never join characters across it, nor letters with marks after them. A null or empty text is one piece that holds
     only ``end_id``. Repeated rows are tokenized one by one; other columns are not read.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -51,12 +66,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = _WordIds(definition.value)
+        known = _word_ids(definition.value)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
+                words = (text.as_py() or b"").lower().split()  # of bytes: A-Z and ASCII white space only
                 ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
                     part = ids[at : at + 4 * tokens]
