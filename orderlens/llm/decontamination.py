@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import checkpoint_root
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
@@ -45,6 +47,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
     texts = docs.select("doc_id", shingles(F.col("text"), width).alias("shingles"))
     sketches = item_sketches(items, containment)
     candidates = texts.select("doc_id", F.explode("shingles").alias("shingle")).join(sketches, "shingle").select("doc_id", "item_id").distinct()
+    checkpoint_root(docs.sparkSession)
+    candidates = candidates.checkpoint()  # read twice, and much smaller than the texts
     sizes = items.select("item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     held = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(shingles(F.col("text"), width)).alias("shingle"))
     shared = held.join(sizes, "shingle").groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("n_shared"), F.first("n_shingles").alias("n_shingles"))
