@@ -25,7 +25,7 @@ HEADS = (4, 5, 6)
 #: Least chi-square of a telling term, beyond chance for some 100,000 terms, and terms kept at most.
 LEAST_TELLING = 40.0
 MOST_TERMS = 4096
-BLOCK = 64
+BLOCK = 256
 
 
 def term_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
