@@ -1,4 +1,4 @@
-"""Text normalisation: column names and leading/trailing white space."""
+"""Text normalisation: leading and trailing white space, and case."""
 
 from __future__ import annotations
 
@@ -11,14 +11,6 @@ WHITESPACE = " \t\n\r\x0b\x0c"
 _WHITESPACE_SQL = "' ' || char(9) || char(10) || char(13) || char(11) || char(12)"
 
 
-def snake_case(name: str) -> str:
-    """Trim a column name, turn spaces and hyphens into underscores, lowercase it.
-
-    CamelCase is not split: ``'netAmount'`` becomes ``'netamount'``.
-    """
-    return str(name).strip().replace(" ", "_").replace("-", "_").lower()
-
-
 def strip_sql(expr: str) -> str:
     """Spark SQL removing leading and trailing white space from ``expr``."""
     return f"btrim({expr}, {_WHITESPACE_SQL})"

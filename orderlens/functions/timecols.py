@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import strip_sql
 
-# Accepted text layouts: ISO date and time with a space or 'T', minutes with
-# optional seconds and fraction, an optional trailing 'Z' (UTC); or dd/mm/yyyy hh:mm.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2})(:\d{2}(\.\d{1,6})?)?Z?$"
+# Accepted text layouts: ISO date and time, minutes with optional seconds, parted by
+# a space or by 'T' (then an optional 'Z', UTC, may end it); or dd/mm/yyyy hh:mm.
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (?!.*Z)|T)(\d{2}):(\d{2})(:\d{2})?Z?$"
 DMY_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
 
 
@@ -20,7 +20,7 @@ def _sql_str(s: str) -> str:
 def parse_text_timestamp_sql(expr: str) -> str:
     """Spark SQL parsing text to ``timestamp_ntz``; unrecognised or impossible values give null.
 
-    Text matching a layout is rewritten to ``yyyy-mm-dd hh:mm:ss[.ffffff]`` and
+    Text matching a layout is rewritten to ``yyyy-mm-dd hh:mm[:ss]`` and
     cast with ``try_cast``, so zero dates and junk become null rather than
     raising, independent of the session time zone.
     """

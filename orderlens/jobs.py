@@ -29,7 +29,7 @@ from orderlens.plans import (
 from orderlens.plans import fact as fact_plan
 from orderlens.session import run_folder
 from orderlens.sources.product_feed import flatten_product_feed
-from orderlens.sources.tables import INPUT_NAMES, RawInputs, load_inputs, read_input
+from orderlens.sources.tables import INPUT_NAMES, RawInputs, load_inputs, name_columns, read_input
 
 
 def _inputs(spark: SparkSession, root: str) -> RawInputs:
@@ -295,7 +295,7 @@ def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
 
 def input_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the raw inputs as stored (no stripping)."""
-    return quality.input_quality_report({name: read_input(spark, root, name) for name in INPUT_NAMES})
+    return quality.input_quality_report({name: name_columns(read_input(spark, root, name), name) for name in INPUT_NAMES})
 
 
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:

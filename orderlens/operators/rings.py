@@ -35,13 +35,13 @@ def drop_shared_devices(links: DataFrame, max_users: int) -> DataFrame:
     return links.join(keep.select("device_id"), "device_id", "left_semi")
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(user_id, component) where component is the smallest user_id reachable through shared devices."""
     spark = links.sparkSession
     checkpoint_root(spark)
     links = links.checkpoint(eager=True)
     labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         device_label = links.join(labels, "user_id").groupBy("device_id").agg(F.min("label").alias("label"))
         hooked = links.join(device_label, "device_id").groupBy("user_id").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
@@ -57,10 +57,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         )
         labels = new_labels
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def device_user_rings(users: DataFrame, sessions: DataFrame, max_users: int = 100) -> DataFrame:

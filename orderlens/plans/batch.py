@@ -97,7 +97,8 @@ def dashboard_export(inputs: RawInputs, output_root: str, head: int = 50) -> Dat
         "Investigation_Queue": queue.queue_head(scored, 1000),
         "Queue_Summary": queue.queue_summary(scored),
         "Controls_Impact": views.controls_impact(scored),
-        "Sample_Fact": sample_fact(fact_plan.enrich(scored, inputs)),
+        # The sample is taken first, and a code listed with two percents doesn't repeat its orders.
+        "Sample_Fact": fact_plan.enrich(sample_fact(scored), inputs).dropDuplicates(["order_id"]),
     }
     counts = [(name, write_table(df, f"{output_root.rstrip('/')}/{name}")) for name, df in sheets.items()]
     return _written(spark, counts, "sheet")

@@ -9,6 +9,7 @@ later row" tie-breaks follow table order, not task scheduling.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import snake_case, strip_sql
+from orderlens.functions.text import strip_sql
 from orderlens.functions.timecols import parse_text_timestamp_sql
 
 # Declared column types of each input, in the order they are landed.
@@ -63,6 +64,12 @@ ARRIVAL_SCHEMAS: dict[str, str] = {
     name: ddl.replace("created_at timestamp_ntz", "created_at string") for name, ddl in SCHEMAS.items()
 }
 
+# Names under which some exports deliver a declared column.
+OTHER_NAMES = {"payments": {"payment_status": "status"}, "shipments": {"shipment_status": "status"}}
+
+# Strings that stand for a missing value in text exports.
+CSV_NULLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+
 # Inputs whose later versions replace earlier ones; they carry row positions.
 ORDERED_INPUTS = ("shop_users", "shop_sessions", "shop_orders")
 
@@ -79,11 +86,9 @@ def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         if fmt == "csv":
             # Text as written; typed later by ``conform``.
             df = reader.option("header", True).option("escape", '"').csv(path)
+            df = df.replace(dict.fromkeys(CSV_NULLS), subset=df.columns)
         elif fmt == "json":
             df = reader.json(path)
-        elif fmt == "parquet" and name in ARRIVAL_SCHEMAS:
-            # The stored types are declared, so planning skips reading file footers.
-            df = reader.schema(ARRIVAL_SCHEMAS[name]).parquet(path)
         else:
             df = reader.format(fmt).load(path)
         df.schema  # resolve now so a missing path fails here
@@ -105,13 +110,33 @@ def with_row_position(df: DataFrame, fmt: str = "parquet") -> DataFrame:
     )
 
 
+def name_columns(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of input ``name`` under their declared names, and the row position if there is one.
+
+    A stored name stands for a declared one whatever its case, outer spaces, and spaces or hyphens in place
+    of underscores; the exact name wins over such a variant. Without the key column (the first declared) the
+    input can't be used, and an error says so.
+    """
+    found: dict[str, str] = {}
+    declared = declared_schema(name).names
+    for stored in df.columns:
+        spelled = re.sub("[ -]", "_", stored.strip()).lower()
+        column = OTHER_NAMES.get(name, {}).get(spelled, spelled)
+        if column in declared and (column not in found or stored == column):
+            found[column] = stored
+    if declared[0] not in found:
+        raise ValueError(f"Raw input '{name}' has no column '{declared[0]}', only {df.columns}")
+    quoted = {column: "`" + stored.replace("`", "``") + "`" for column, stored in found.items()}
+    position = [c for c in ("_src_file", "_src_row") if c in df.columns]
+    return df.select(*[F.col(q).alias(column) for column, q in quoted.items()], *position)
+
+
 def standardize(df: DataFrame) -> DataFrame:
-    """Snake-case the column names and strip every text value (tabs included)."""
-    renamed = df.toDF(*[snake_case(c) for c in df.columns])
-    return renamed.selectExpr(
+    """Strip every text value (tabs included)."""
+    return df.selectExpr(
         *[
             f"{strip_sql(f'`{f.name}`')} AS `{f.name}`" if isinstance(f.dataType, T.StringType) else f"`{f.name}`"
-            for f in renamed.schema.fields
+            for f in df.schema.fields
         ]
     )
 
@@ -185,7 +210,7 @@ class RawInputs:
                     "_src_file", F.lit("")
                 )
                 keep = ("_src_file", "_src_row")
-            return conform(standardize(df), name, keep)
+            return conform(standardize(name_columns(df, name)), name, keep)
 
         return cls(load)
 
@@ -207,7 +232,7 @@ def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if name in ORDERED_INPUTS:
         df = with_row_position(df, fmt)
         keep = ("_src_file", "_src_row")
-    return conform(standardize(df), name, keep)
+    return conform(standardize(name_columns(df, name)), name, keep)
 
 
 def load_inputs(spark: SparkSession, root: str, fmt: str = "parquet") -> RawInputs:

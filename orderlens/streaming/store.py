@@ -1,24 +1,28 @@
 """Exactly-once stored tables for ``foreachBatch`` sinks.
 
-A ``BatchLog`` keeps one folder per micro-batch id.  Spark replays a batch
-with the same id and the same rows after a restart; the log then finds the
-batch already committed (its ``_SUCCESS`` marker exists) and skips the
-write, so nothing is lost or counted twice.  Readers combine the batches
+A ``BatchLog`` keeps one folder per micro-batch id, and in it one folder per
+attempt to write the batch.  Spark replays a batch with the same id and the
+same rows after a restart; the log then finds the batch already committed (an
+attempt has its ``_SUCCESS`` marker) and skips the write.  What an interrupted
+attempt left behind is never read, so nothing is lost or counted twice.  Readers combine the batches
 with ordinary DataFrame operations (latest version per key, sums, distinct
 members), which is also how the log is compacted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write was completed, in the order of their names."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 class BatchLog:
@@ -33,20 +37,16 @@ class BatchLog:
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Write the batch once; a replay of a committed batch is a no-op."""
-        target = self.folder(batch_id)
-        if _fs_exists(df.sparkSession, f"{target}/_SUCCESS"):
-            return
-        df.write.mode("append").parquet(target)
+        if not committed_folders(df.sparkSession, f"{self.folder(batch_id)}/*"):
+            df.write.parquet(f"{self.folder(batch_id)}/{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All committed batches, with their ``batch_id``."""
-        return (
-            spark.read.schema(f"{self.schema}, batch_id bigint")
-            .option("basePath", self.path)
-            .parquet(f"{self.path}/batch_id=*")
-            if _fs_exists(spark, self.path)
-            else spark.createDataFrame([], f"{self.schema}, batch_id bigint")
-        )
+        schema = f"{self.schema}, batch_id bigint"
+        folders = committed_folders(spark, f"{self.path}/batch_id=*/*")
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:

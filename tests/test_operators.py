@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import config
-from orderlens.functions.text import snake_case
 from orderlens.functions.timecols import days_between, parse_text_timestamp, week_start
 from orderlens.operators import cleaning, rollups, scoring
+from orderlens.operators.approx import device_users_estimate
 from orderlens.operators.dedup import keep_latest
+from orderlens.operators.merge import upsert_orders
 from orderlens.operators.ranking import global_rank, top_rows
 from orderlens.plans import validation, weekly
+from orderlens.session import run_folder
 from orderlens.sources.product_feed import flatten_product_feed
+from orderlens.sources.tables import RawInputs, load_inputs, name_columns
+from orderlens.streaming.store import BatchLog
 
 SIGNALS = [s.column for s in config.APPLIED_RULES.signals]
 
@@ -82,9 +86,18 @@ def test_product_feed_shapes(spark):
     assert got == [("12", "Home"), ("12", "home"), ("7", "unknown"), ("P1", "Home"), ("Z9", "Books"), ("s", "Toys")]
 
 
-def test_snake_case():
-    assert snake_case(" Order-ID ") == "order_id"
-    assert snake_case("netAmount") == "netamount"
+def test_columns_are_found_under_other_spellings(spark):
+    raw = spark.createDataFrame([(7, "x", " failed ", 2.0)], "` Order-ID ` bigint, `Payment ID` string, payment_status string, netAmount double")
+    with pytest.raises(ValueError, match="refund_id"):
+        name_columns(raw, "refunds")
+    named = name_columns(raw.withColumn("payment_id", F.lit(3)), "payments").first().asDict()
+    assert named == {"order_id": 7, "payment_id": 3, "status": " failed "}
+
+
+def test_orders_with_a_renamed_key_are_all_kept(spark, sf_small):
+    orders = spark.read.parquet(f"{sf_small}/shop_orders.parquet")
+    count = lambda df: cleaning.clean_orders(RawInputs.from_frames({"shop_orders": df}).orders).count()
+    assert count(orders.withColumnRenamed("order_id", " Order-ID ")) == count(orders) > 100
 
 
 def test_keep_latest_null_time_wins(spark):
@@ -219,3 +232,37 @@ def test_global_rank_matches_row_number_with_hot_value(spark):
     assert got == want
     head = {r["order_id"]: r["rank"] for r in top_rows(df, order, 25).collect()}
     assert head == {k: v for k, v in want.items() if v <= 25}
+
+
+def test_text_times_outside_the_layouts_are_null(spark):
+    texts = ["2026-03-01 10:20", "2026-03-01T10:20:30Z", "01/03/2026 10:20", "2026-03-01 10:20:30.5", "2026-03-01 10:20Z", "N/A"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(parse_text_timestamp("t")).collect()]
+    assert got == [dt.datetime(2026, 3, 1, 10, 20), dt.datetime(2026, 3, 1, 10, 20, 30), dt.datetime(2026, 3, 1, 10, 20), None, None, None]
+
+
+def test_leftovers_of_an_interrupted_batch_are_ignored(spark):
+    log = BatchLog(run_folder(spark, "test-log"), "k bigint")
+    rows = spark.range(10).withColumnRenamed("id", "k")
+    # Files without a completion marker, as an interrupted write leaves them.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log.folder(0)}/stopped")
+    assert log.read(spark).count() == 0
+    log.append(rows, 0)
+    log.append(rows, 0)
+    assert sorted(r.k for r in log.read(spark).collect()) == list(range(10))
+
+
+def test_upsert_resumes_after_an_interrupted_batch(spark, sf_small):
+    orders = load_inputs(spark, sf_small).orders
+    batches = [orders.where("_src_row % 2 = 0"), orders.where("_src_row % 2 = 1")]
+    store = run_folder(spark, "test-orders")
+    upsert_orders(spark, store, batches[:1], 4)
+    cut = upsert_orders(spark, run_folder(spark, "test-orders"), batches, 4).withColumn("bucket", F.lit(1))
+    cut.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(f"{store}/v=1/stopped")
+    merged = upsert_orders(spark, store, batches, 4)
+    assert merged.count() == orders.select("order_id").distinct().count()
+
+
+def test_small_devices_are_counted_within_five_percent(spark):
+    sessions = spark.range(200_000).selectExpr("CAST(id % 20000 AS string) AS device_id", "id * 7919 AS user_id")
+    assert device_users_estimate(sessions).where("abs(users_estimate - 10) > 0.5 OR sessions != 10").count() == 0
