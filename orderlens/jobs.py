@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, cleaning, rings, rollups, sampling
+from orderlens.config import APPLIED_RULES
+from orderlens.operators import approx, cleaning, rings, rollups, sampling, signals
 from orderlens.plans import (
     batch,
     controls,
+    coupon_terms,
+    losses,
     memo,
     models,
     patterns,
@@ -205,6 +208,40 @@ def conversion_guardrails_weekly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def order_status_mix_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return weekly.order_status_mix_weekly(fact_plan.orders_with_rollups(_inputs(spark, root), ("payments",)))
+
+
+def repeat_refund_guardrail_weekly(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    return weekly.repeat_refund_guardrail_weekly(cleaning.clean_orders(inputs.orders), inputs.refunds)
+
+
+# Losses -----------------------------------------------------------------------
+
+
+def loss_concentration(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    orders = fact_plan.orders_with_rollups(inputs, ("refunds", "shipments")).withColumns(signals.order_flags(APPLIED_RULES))
+    return losses.loss_concentration(orders, cleaning.clean_users(inputs.users))
+
+
+def segment_deep_dive(spark: SparkSession, root: str) -> DataFrame:
+    return losses.segment_deep_dive(_scored(spark, root))
+
+
+def payment_refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    return losses.payment_refund_reconciliation(cleaning.clean_orders(inputs.orders), inputs.payments, inputs.refunds)
+
+
+def coupon_eligibility_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that used a coupon outside its dates, cart value, account age or category."""
+    inputs = _inputs(spark, root)
+    orders = cleaning.clean_orders(inputs.orders).join(signal_tables.new_user_signals(inputs).select("order_id", "days_since_signup"), "order_id")
+    return coupon_terms.coupon_eligibility_breaches(orders, fact_plan.order_lines(inputs), inputs.coupons)
+
+
 # Patterns and views -----------------------------------------------------------
 
 
@@ -366,3 +403,8 @@ def control_treatment_loss(spark: SparkSession, root: str) -> DataFrame:
     """Refund and return loss of hash-assigned control and treatment accounts, and their difference."""
     orders = fact_plan.orders_with_rollups(_inputs(spark, root), ("refunds", "shipments"))
     return controls.control_treatment_loss(orders)
+
+
+def experiment_arms(spark: SparkSession, root: str) -> DataFrame:
+    """Control or treatment for every account, the same for accounts that share devices."""
+    return controls.experiment_arms(cleaning.clean_users(_inputs(spark, root).users), device_user_rings(spark, root))

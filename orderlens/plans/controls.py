@@ -74,3 +74,15 @@ def control_treatment_loss(orders: DataFrame, treatment_share: float = 0.5, salt
         (gap("loss_per_order") * arm("treatment", "orders")).alias("prevented_loss"),
     )
     return arms.unionByName(diff)
+
+
+def experiment_arms(users: DataFrame, rings: DataFrame, salt: int = 17) -> DataFrame:
+    """The arm of every account for a trial of a control; accounts that share devices get the same one.
+
+    The arm follows from the ring's id alone, so it stays as other accounts come and go. ``users`` are
+    cleaned users, ``rings`` the result of ``device_user_rings``; a user without ring is one of their own.
+    """
+    placed = users.select("user_id").join(rings.select("user_id", "ring_id"), "user_id", "left")
+    placed = placed.withColumn("ring_id", F.coalesce("ring_id", "user_id"))
+    half = F.pmod(F.xxhash64(F.lit(salt), F.col("ring_id")), F.lit(2)) == 0
+    return placed.withColumn("arm", F.when(half, "treatment").otherwise("control"))
