@@ -11,13 +11,17 @@ DataFrame, equal to the batch result over all rows seen so far.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import lower_text, strip_text
 from orderlens.operators import cleaning
 from orderlens.operators.rollups import failed_attempts_score, payment_flags
-from orderlens.sources.tables import ARRIVAL_SCHEMAS, SCHEMAS
+from orderlens.plans.fact import scored_orders
+from orderlens.plans.queue import with_action
+from orderlens.sources.tables import ARRIVAL_SCHEMAS, SCHEMAS, RawInputs, conform, standardize
 from orderlens.streaming.store import BatchLog, file_stream, latest_per_key, run_until_caught_up
 
 LATENESS = "INTERVAL 7 DAYS"
@@ -208,52 +212,46 @@ def refund_history_alerts_stream(
 
 
 def live_order_scoring_stream(
-    spark: SparkSession, source: str, inputs, state: str, trigger: dict | None = None
+    spark: SparkSession, sources: dict[str, str], inputs: RawInputs, state: str, trigger: dict | None = None
 ) -> DataFrame:
-    """Score orders as they arrive, with every signal recomputed over all orders seen so far.
-
-    ``source`` receives raw order rows; ``inputs`` (a ``RawInputs``) supplies
-    the other tables.  Each micro-batch logs its raw rows, then scores the
-    orders it carried against the current state of all logged orders and
-    appends those scores to a score log, so each arrival gets a score when it
-    lands.  The returned table rescoring every known order with the latest
-    state is the refreshed view.
-    """
-    from orderlens.plans import fact as fact_plan
-    from orderlens.plans.queue import with_action
-    from orderlens.sources.tables import RawInputs, conform, standardize
+    """Keep the score of every order current as orders, payments, shipments and refunds arrive.
 
-    order_schema = SCHEMAS["shop_orders"]
-    raw_log = BatchLog(f"{state}/orders", f"{order_schema}, _src_row bigint")
-    score_log = BatchLog(
+    ``sources`` names the folder of each arriving input; ``inputs`` supplies the others. All arrive in one
+    query, so a batch sees them together. It logs its rows, scores the orders known so far, and stores the
+    scores that are new or changed: a failed payment or a return also moves other orders of the same
+    account, device, postcode or category. Returned is the latest stored score of every order, equal to
+    the batch score over all rows that have arrived.
+    """
+    logs = {name: BatchLog(f"{state}/{name}", f"{SCHEMAS[name]}, _src_row bigint") for name in sources}
+    scores = BatchLog(
         f"{state}/scores",
         "order_id bigint, risk_score int, risk_band string, reason_1 string, reason_2 string, reason_3 string, "
         "recommended_action string",
     )
 
-    def current_inputs(session: SparkSession) -> RawInputs:
-        def load(name: str) -> DataFrame:
-            if name != "shop_orders":
-                return inputs.table(name)
-            logged = raw_log.read(session)
-            return logged.withColumn("_src_file", F.format_string("%020d", F.col("batch_id"))).drop("batch_id")
-
-        return RawInputs(load)
+    def arrivals(name: str) -> DataFrame:
+        """The input's rows in a column of its name, beside an empty column for each other input."""
+        rows = file_stream(spark, sources[name], ARRIVAL_SCHEMAS[name])
+        empty = {other: F.lit(None).cast(f"struct<{ARRIVAL_SCHEMAS[other]}>") for other in sources}
+        return rows.select(*[(F.struct("*") if other == name else column).alias(other) for other, column in empty.items()])
 
-    def score(session: SparkSession) -> DataFrame:
-        return with_action(fact_plan.scored_orders(current_inputs(session))).select(
-            "order_id", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3", "recommended_action"
-        )
+    def known(name: str) -> DataFrame:
+        if name not in logs:
+            return inputs.table(name)
+        return logs[name].read(spark).withColumn("_src_file", F.format_string("%020d", "batch_id")).drop("batch_id")
 
-    stream = file_stream(spark, source, ARRIVAL_SCHEMAS["shop_orders"])
+    def latest_scores(before: int | None = None) -> DataFrame:
+        stored = scores.read(spark)
+        stored = stored if before is None else stored.where(F.col("batch_id") < before)
+        return latest_per_key(stored, ["order_id"], [F.col("batch_id").desc()]).drop("batch_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(standardize(batch), "shop_orders").withColumn(
-            "_src_row", F.monotonically_increasing_id()
-        )
-        raw_log.append(rows, batch_id)
-        arrived = batch.select("order_id").distinct()
-        score_log.append(score(batch.sparkSession).join(arrived, "order_id", "left_semi"), batch_id)
-
-    _start(stream, sink, f"{state}/checkpoint", trigger)
-    return score(spark)
+        for name, log in logs.items():
+            rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+            log.append(conform(standardize(rows), name).withColumn("_src_row", F.monotonically_increasing_id()), batch_id)
+        before = latest_scores(batch_id)
+        current = with_action(scored_orders(RawInputs(known))).select(before.columns)
+        scores.append(current.subtract(before), batch_id)
+
+    _start(reduce(DataFrame.union, map(arrivals, sources)), sink, f"{state}/checkpoint", trigger)
+    return latest_scores()
