@@ -29,7 +29,7 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
     0, no upper cap).
     """
     gross, disc = _num_sql("gross_amount", "0D"), _num_sql("discount_amount", "0D")
-    extra = [f"`{c}`" for c in ("_src_file", "_src_row") if c in orders.columns]
+    extra = [f"`{c}`" for c in ("created_at", "_src_file", "_src_row") if c in orders.columns]
     return orders.selectExpr(
         "order_id",
         "user_id",
@@ -48,22 +48,34 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """Latest version of each order (null ``order_ts`` latest, then table order), cleaned, with every column."""
+    return keep_latest(normalize_orders(orders), ["order_id"], "order_ts").drop("_src_file", "_src_row")
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
-    """Latest version of each order (null ``order_ts`` latest, then table order), cleaned."""
-    latest = keep_latest(normalize_orders(orders), ["order_id"], "order_ts")
-    return latest.select(*CLEAN_ORDER_COLUMNS)
+    """The columns of ``latest_orders`` that scoring needs."""
+    return latest_orders(orders).select(*CLEAN_ORDER_COLUMNS)
+
+
+def latest_users(users: DataFrame) -> DataFrame:
+    """Latest version of each account by ``signup_ts`` (null latest, then table order), with every column."""
+    return keep_latest(users, ["user_id"], "signup_ts").drop("_src_file", "_src_row")
 
 
 def clean_users(users: DataFrame) -> DataFrame:
-    """Latest version of each account by ``signup_ts`` (null latest, then table order)."""
-    latest = keep_latest(users, ["user_id"], "signup_ts")
-    return latest.select("user_id", "signup_ts", "home_city", "home_pincode", "device_id")
+    """The columns of ``latest_users`` that scoring needs."""
+    return latest_users(users).select("user_id", "signup_ts", "home_city", "home_pincode", "device_id")
+
+
+def latest_sessions(sessions: DataFrame) -> DataFrame:
+    """Latest version of each session by ``session_ts`` (null latest, then table order), with every column."""
+    return keep_latest(sessions, ["session_id"], "session_ts").drop("_src_file", "_src_row")
 
 
 def clean_sessions(sessions: DataFrame) -> DataFrame:
-    """Latest version of each session by ``session_ts`` (null latest, then table order)."""
-    latest = keep_latest(sessions, ["session_id"], "session_ts")
-    return latest.select("session_id", "user_id", "session_ts", "device_id", "device_type", "channel", "ingested_at")
+    """``latest_sessions`` without the landing path."""
+    return latest_sessions(sessions).select("session_id", "user_id", "session_ts", "device_id", "device_type", "channel", "ingested_at")
 
 
 def coupon_lookup(coupons: DataFrame) -> DataFrame:

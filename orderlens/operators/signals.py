@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.config import UNKNOWN_DAYS, RuleSet
 from orderlens.functions.text import strip_text
 from orderlens.functions.timecols import days_between
+from orderlens.operators.joins import left_join_spread
 
 UNKNOWN = "unknown"
 
@@ -100,8 +101,8 @@ def attach_user_and_device_stats(orders: DataFrame, users: DataFrame) -> DataFra
     """Add device_id and the per-user and per-device statistics to every order.
 
     Orders with a user join the per-user table on user_id.  Orders without a
-    user take the 'unknown' device row, a one-row table broadcast by an
-    equi-join, so null keys never pile into one shuffle partition.
+    user are dealt by order and take the 'unknown' device row, a one-row table
+    broadcast by an equi-join, so null keys never pile into one shuffle partition.
     """
     per_user, per_device = user_and_device_stats(
         orders.select("user_id", "coupon_used_flag", "refund_flag"), users
@@ -112,7 +113,7 @@ def attach_user_and_device_stats(orders: DataFrame, users: DataFrame) -> DataFra
         F.col("device_orders_count").alias("_nouser_device_orders"),
         F.col("coupon_users_per_device").alias("_nouser_coupon_users"),
     )
-    joined = orders.join(known, "user_id", "left").withColumn(
+    joined = left_join_spread(orders, known, "user_id", "order_id").withColumn(
         "_nouser_key", F.when(F.col("user_id").isNull(), F.lit(UNKNOWN))
     )
     joined = joined.join(

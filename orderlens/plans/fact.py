@@ -14,13 +14,16 @@ Build order, chosen so the big shuffles line up:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import config
 from orderlens.config import RuleSet
 from orderlens.operators import cleaning, rollups, scoring, signals
-from orderlens.session import checkpoint_root
+from orderlens.operators.joins import left_join_spread
+from orderlens.session import stored
 from orderlens.sources.product_feed import flatten_product_feed
 from orderlens.sources.tables import RawInputs
 
@@ -59,9 +62,11 @@ def order_rollups(inputs: RawInputs) -> dict[str, DataFrame]:
     }
 
 
-def orders_with_rollups(inputs: RawInputs, parts: tuple[str, ...] | None = None) -> DataFrame:
-    """Cleaned orders with the chosen rollups attached and missing values defaulted."""
-    df = cleaning.clean_orders(inputs.orders)
+def orders_with_rollups(
+    inputs: RawInputs, parts: tuple[str, ...] | None = None, clean: Callable[[DataFrame], DataFrame] = cleaning.clean_orders
+) -> DataFrame:
+    """Orders as ``clean`` gives them, with the chosen rollups attached and missing values defaulted."""
+    df = clean(inputs.orders)
     ro = order_rollups(inputs)
     for name in parts or tuple(ro):
         df = df.join(ro[name], "order_id", "left")
@@ -81,19 +86,21 @@ def signal_fact(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> Dat
 
     All group statistics are aggregated from one base (orders, rollups, user
     columns) and joined back to it.  The base feeds four branches, so it is
-    checkpointed once to the shared checkpoint folder: the deduplication and
-    rollup joins run once instead of once per branch, the later plan stays
-    small, and a lost executor re-reads the base rather than recomputing it.
+    stored once in the shared checkpoint folder: the deduplication and rollup
+    joins run once instead of once per branch, each branch and report reads
+    only its columns, and a lost executor's work is re-read, not recomputed.
     """
-    df = orders_with_rollups(inputs)
+    df = orders_with_rollups(inputs, clean=cleaning.latest_orders)
     df = df.withColumns(signals.order_flags(rules))
-    users = cleaning.clean_users(inputs.users)
-    base = df.join(users.select("user_id", "signup_ts", "home_city", "home_pincode"), "user_id", "left")
+    users = cleaning.latest_users(inputs.users)
+    account = users.select(
+        "user_id", "signup_ts", "home_city", "home_pincode", "referral_code", F.col("created_at").alias("created_at_user")
+    )
+    base = left_join_spread(df, account, "user_id", "order_id")
     base = base.withColumns(
         {**signals.new_user_columns(rules), "discount_severity_score": signals.discount_severity(rules)}
     )
-    checkpoint_root(base.sparkSession)
-    base = base.checkpoint(eager=True)
+    base = stored(base, "order-base")
     pins = signals.pincode_stats(base.select("shipping_pincode", "rto_flag"))
     cats = signals.category_stats(base.select("top_category", "net_amount"))
     df = signals.attach_user_and_device_stats(base, users)
@@ -121,19 +128,23 @@ FACT_COLUMNS = (
     "coupon_orders_user", "coupon_repeat_user_flag", "coupon_users_per_device", "coupon_device_reuse_flag",
     "pincode_rto_rate", "high_rto_pincode_flag", "net_amount_z", "value_outlier_flag",
     "discount_severity_score", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3",
+    "created_at", "created_at_user", "referral_code", "user_id_session", "landing_path", "ingested_at",
 )
 
 
 def with_session(df: DataFrame, inputs: RawInputs) -> DataFrame:
-    """Attach the converting session's time, device, device type and channel (stripped, case kept)."""
-    sessions = cleaning.clean_sessions(inputs.sessions).select(
+    """Attach the columns of the converting session (text stripped, case kept)."""
+    sessions = cleaning.latest_sessions(inputs.sessions).select(
         "session_id",
         "session_ts",
         F.col("device_id").alias("device_id_session"),
         "device_type",
         "channel",
+        F.col("user_id").alias("user_id_session"),
+        "landing_path",
+        "ingested_at",
     )
-    return df.join(sessions, "session_id", "left")
+    return left_join_spread(df, sessions, "session_id", "order_id")
 
 
 def fact_orders_enriched(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderlens import config
 from orderlens.operators import cleaning, signals
 from orderlens.plans import fact as fact_plan
+from orderlens.session import stored
 from orderlens.sources.tables import RawInputs
 
 
@@ -54,14 +55,16 @@ def order_time_features(inputs: RawInputs) -> DataFrame:
     df = df.join(users, "user_id", "left").withColumns(signals.new_user_columns(rules))
     df = prior_days_history(df, "user_id", "order_ts", {"refunds": "refund_flag", "rto": "rto_flag"}, "user_prior_")
     df = prior_days_history(df, "shipping_pincode", "order_ts", {"rto": "rto_flag"}, "pin_prior_")
+    signup_unknown = F.col("days_since_signup") == config.UNKNOWN_DAYS
     return df.withColumns(
         {
             "f_log_net": F.log1p(F.greatest(F.col("net_amount"), F.lit(0.0))),
-            "f_discount": F.least(F.col("discount_pct"), F.lit(100.0)),
+            "f_discount": F.log1p("discount_pct"),
             "f_new_user": F.col("new_user_flag").cast("double"),
-            "f_signup_days": F.least(F.greatest(F.col("days_since_signup"), F.lit(-1)), F.lit(365)).cast("double"),
-            "f_failed": F.least(F.col("failed_attempts"), F.lit(5)).cast("double"),
-            "f_attempts": F.least(F.col("payment_attempts"), F.lit(10)).cast("double"),
+            "f_signup_days": F.when(signup_unknown, 0.0).otherwise(F.log1p(F.greatest(F.col("days_since_signup"), F.lit(0)))),
+            "f_unknown_signup": signup_unknown.cast("double"),
+            "f_failed": F.log1p("failed_attempts"),
+            "f_attempts": F.log1p("payment_attempts"),
             "f_items": F.col("item_count").cast("double"),
             "f_log_qty": F.log1p(F.greatest(F.col("total_qty"), F.lit(0.0))),
             "f_cod": F.col("cod_flag").cast("double"),
@@ -78,11 +81,11 @@ def order_time_features(inputs: RawInputs) -> DataFrame:
 
 
 REFUND_FEATURES = (
-    "f_log_net", "f_discount", "f_new_user", "f_signup_days", "f_failed", "f_attempts", "f_items", "f_log_qty",
+    "f_log_net", "f_discount", "f_new_user", "f_signup_days", "f_unknown_signup", "f_failed", "f_attempts", "f_items", "f_log_qty",
     "f_cod", "f_coupon", "f_user_prior_orders", "f_user_prior_refund_rate", "f_pin_prior_rto_rate",
 )
 RTO_FEATURES = (
-    "f_log_net", "f_discount", "f_new_user", "f_signup_days", "f_failed", "f_attempts", "f_items", "f_log_qty",
+    "f_log_net", "f_discount", "f_new_user", "f_signup_days", "f_unknown_signup", "f_failed", "f_attempts", "f_items", "f_log_qty",
     "f_coupon", "f_user_prior_orders", "f_user_prior_rto_rate", "f_pin_prior_orders", "f_pin_prior_rto_rate",
     "f_unknown_pin",
 )
@@ -100,7 +103,11 @@ def split_by_time(df: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
 def fit_and_score(
     rows: DataFrame, features: tuple[str, ...], label: str, model_path: str, out_col: str, test_days: int = 28
 ) -> DataFrame:
-    """Fit on the training window, save the model, return (order_id, probability) for the test window."""
+    """Fit on the training window, save the model, return (order_id, probability) for the test window.
+
+    The features are stored once; the cutoff, the scaler, every step of the fit and the scoring read them there.
+    """
+    rows = stored(rows.select("order_id", "order_ts", label, *features), "model-features")
     train, test = split_by_time(rows, test_days)
     pipeline = Pipeline(
         stages=[

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings recommended for the jobs: AQE re-plans joins and splits skewed
 # partitions at runtime; times are zone-free; the web UI stays off.
@@ -44,3 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/orderlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the checkpoint folder and read back.
+
+    Like a checkpoint this ends the lineage and survives lost executors, but later plans read only the
+    columns that they use.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -15,7 +15,7 @@ over the feed's partitions like any other scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import strip_sql
@@ -62,3 +62,18 @@ def flatten_product_feed(feed: DataFrame, payload_col: str = "payload") -> DataF
         F.expr(strip_sql(pid)).alias("product_id"), F.expr(strip_sql(cat)).alias("category")
     )
     return pairs.where(F.col("product_id").isNotNull()).distinct()
+
+
+def product_document(spark: SparkSession, path: str) -> DataFrame:
+    """Feed records (``feed_id``, ``payload``) of JSON files that each hold one document.
+
+    A document is a list of products, or an object with such a list under ``products``.  Each file is read as
+    one text, so a catalogue of over a gigabyte must come in several files below ``path``.
+    """
+    text = spark.read.text(path, wholetext=True)
+    products = (
+        "CASE WHEN ltrim(value) LIKE '[%' THEN from_json(value, 'array<string>') "
+        "ELSE from_json(value, 'products array<string>').products END"
+    )
+    rows = text.select(F.explode(F.expr(products)).alias("payload"))
+    return rows.select(F.monotonically_increasing_id().alias("feed_id"), "payload")

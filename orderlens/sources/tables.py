@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.text import strip_sql
 from orderlens.functions.timecols import parse_text_timestamp_sql
+from orderlens.sources.product_feed import product_document
 
 # Declared column types of each input, in the order they are landed.
 SCHEMAS: dict[str, str] = {
@@ -68,7 +69,16 @@ ARRIVAL_SCHEMAS: dict[str, str] = {
 OTHER_NAMES = {"payments": {"payment_status": "status"}, "shipments": {"shipment_status": "status"}}
 
 # Strings that stand for a missing value in text exports.
-CSV_NULLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
+
+# Text may hold commas, quotes, line breaks and outer spaces. A file is read by one task: deliver large tables in several.
+CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Inputs whose later versions replace earlier ones; they carry row positions.
 ORDERED_INPUTS = ("shop_users", "shop_sessions", "shop_orders")
@@ -79,13 +89,19 @@ def declared_schema(name: str) -> T.StructType:
 
 
 def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw input exactly as stored; a missing input raises naming it."""
-    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    """Read one raw input exactly as stored; a missing input raises naming it.
+
+    Beside CSV or JSON files the product feed is a JSON document, see ``product_document``.
+    """
+    document = name == "product_feed" and fmt in ("csv", "json")
+    path = f"{root.rstrip('/')}/{name}.{'json' if document else fmt}"
     try:
         reader = spark.read
-        if fmt == "csv":
+        if document:
+            df = product_document(spark, path)
+        elif fmt == "csv":
             # Text as written; typed later by ``conform``.
-            df = reader.option("header", True).option("escape", '"').csv(path)
+            df = reader.options(**CSV_OPTIONS).csv(path)
             df = df.replace(dict.fromkeys(CSV_NULLS), subset=df.columns)
         elif fmt == "json":
             df = reader.json(path)
@@ -144,7 +160,7 @@ def standardize(df: DataFrame) -> DataFrame:
 def conform(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast to the declared schema; absent columns become typed nulls.
 
-    Timestamp columns held as text are parsed value by value (bad values become
+    Export times (``created_at``) held as text are parsed value by value (bad values become
     null); other casts use ``try_cast`` so a stray value never fails the job.
     """
     schema = {f.name: f.dataType for f in df.schema.fields}
@@ -157,7 +173,7 @@ def conform(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
             cols.append(f"CAST(NULL AS {target}) AS {q}")
         elif src == field.dataType:
             cols.append(q)
-        elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(src, T.StringType):
+        elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(src, T.StringType) and field.name == "created_at":
             cols.append(f"{parse_text_timestamp_sql(q)} AS {q}")
         elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(src, T.TimestampType):
             cols.append(f"CAST({q} AS timestamp_ntz) AS {q}")

@@ -46,6 +46,11 @@ def sf_mid() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     path = f"{data_root()}/odd"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.plans import fact_sql
+from orderlens.session import stored
 from tests.compare import duckdb_result
 
 
@@ -121,14 +122,13 @@ def test_band_sample_bounds(spark, sf_mid):
     ("refund_risk_model", "refund_flag", "refund_probability", 0.55),
     ("rto_risk_model", "rto_flag", "rto_probability", 0.58),
 ])
-def test_models_beat_auc_floor(spark, sf_mid, job, label, prob, min_auc):
-    preds = getattr(jobs, job)(spark, sf_mid)
-    labels = jobs.fact_orders_enriched(spark, sf_mid).select("order_id", F.col(label).cast("double").alias("label"))
+def test_models_beat_auc_floor(spark, sf_large, job, label, prob, min_auc):
+    preds = stored(getattr(jobs, job)(spark, sf_large), "test-predictions")
+    labels = jobs.fact_orders_enriched(spark, sf_large).select("order_id", F.col(label).cast("double").alias("label"))
     joined = preds.join(labels, "order_id")
     counts = {r["label"]: r["count"] for r in joined.groupBy("label").count().collect()}
     assert all(0.0 <= r[prob] <= 1.0 for r in preds.collect())
-    if counts.get(0.0, 0) < 30 or counts.get(1.0, 0) < 30:
-        pytest.skip("too few test orders of each label for an AUC check")
+    assert counts[0.0] >= 30 and counts[1.0] >= 30
     auc = BinaryClassificationEvaluator(rawPredictionCol=prob, labelCol="label").evaluate(joined)
     assert auc >= min_auc
 
