@@ -30,7 +30,8 @@ from orderlens.plans import (
     weekly,
 )
 from orderlens.plans import fact as fact_plan
-from orderlens.session import run_folder
+from orderlens.plans.backtest import cutoff_table, order_time_scores
+from orderlens.session import run_folder, stored
 from orderlens.sources.product_feed import flatten_product_feed
 from orderlens.sources.tables import INPUT_NAMES, RawInputs, load_inputs, name_columns, read_input
 
@@ -408,3 +409,11 @@ def control_treatment_loss(spark: SparkSession, root: str) -> DataFrame:
 def experiment_arms(spark: SparkSession, root: str) -> DataFrame:
     """Control or treatment for every account, the same for accounts that share devices."""
     return controls.experiment_arms(cleaning.clean_users(_inputs(spark, root).users), device_user_rings(spark, root))
+
+
+def order_time_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Loss caught and good orders hit at every score cutoff, scoring orders when they are placed.
+
+    The score of every order stays in a folder of its own below the checkpoint folder.
+    """
+    return cutoff_table(stored(order_time_scores(_inputs(spark, root)), "order-time-scores"))
