@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -26,8 +26,7 @@ CANDIDATE = re.compile(r"(?a)(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z
 
 #: Values of each kind, and of ordinary tokens, that one automaton learns from at most.
 MOST_EXAMPLES = 400
-#: Documents searched for them, and characters kept of a value.
-MOST_DOCUMENTS = 50_000
+#: Characters kept of a value.
 LONGEST_EXAMPLE = 200
 #: Confidence parameter of the test that two states behave alike.
 ALPHA = 0.05
@@ -163,11 +162,11 @@ def candidates(text: str, known: list[Span]) -> Iterator[Span]:
             yield Span("format", m.start(), m.end(), m[0])
 
 
-def learn_formats(docs: DataFrame, most: int = MOST_EXAMPLES, most_docs: int = MOST_DOCUMENTS) -> dict[str, Automaton]:
+def learn_formats(docs: DataFrame, most: int = MOST_EXAMPLES) -> dict[str, Automaton]:
     """An automaton for each kind of credential and one, named "format", for ordinary tokens.
 
-    They learn from up to ``most`` distinct values each, found in about ``most_docs`` documents, which a
-    hash of doc_id picks; values, like documents, are picked by hash.
+    All documents are searched, so a kind that is rare among them is learned too. Of each kind's distinct
+    values the ``most`` of lowest hash serve as examples; every task passes on no more than these.
     """
     rank = lambda item: (zlib.crc32(item[1].encode()), item)
 
@@ -182,10 +181,10 @@ def learn_formats(docs: DataFrame, most: int = MOST_EXAMPLES, most_docs: int = M
         rows = [row for found in held.values() for row in sorted(found)]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["kind", "value"])
 
-    share = min(1.0, most_docs / max(docs.count(), 1))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share) + 1).select("text")
-    found = {(r.kind, r.value) for r in picked.mapInArrow(values, "kind string, value string").collect()}
-    return {kind: learn_automaton(v for _, v in sorted((x for x in found if x[0] == kind), key=rank)[:most]) for kind in {k for k, _ in found}}
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.crc32("value"), "value"))
+    found = docs.select("text").mapInArrow(values, "kind string, value string").distinct().withColumn("place", place)
+    examples = found.where(F.col("place") <= most).collect()
+    return {kind: learn_automaton(r.value for r in examples if r.kind == kind) for kind in {r.kind for r in examples}}
 
 
 def secret_spans(text: str, formats: dict[str, Automaton]) -> list[Span]:

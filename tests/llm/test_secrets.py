@@ -56,3 +56,10 @@ def test_formats_are_found_without_a_keyword(spark):
     clean = {r.doc_id: r.text for r in redact(docs, formats).collect()}
     assert clean[900].startswith("bare [secret] here order-") and clean[901] is None and clean[0].startswith("note [secret] and order-")
     assert find_secrets(docs.limit(0), learn_formats(docs.limit(0))).count() == 0
+
+
+def test_a_kind_that_few_of_many_documents_hold_is_learned(spark):
+    rare = spark.createDataFrame([(-i, f"commit {random_hex(32)}") for i in range(1, 21)], "doc_id long, text string")
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'plain words' AS text").union(rare)
+    assert sum(learn_formats(docs)["hex"].ended) == 20
+    assert sum(learn_formats(rare, most=7)["hex"].ended) == 7
