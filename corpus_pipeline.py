@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.llm import jobs, quality_classifier, secrets
 from orderlens.llm.decontamination import benchmark_leaks
 from orderlens.llm.jaccard_join import similarity_groups
-from orderlens.session import run_folder
+from orderlens.session import run_folder, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,14 +22,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    others = similarity_groups(docs).where("doc_id != component_id").select("doc_id")
-    return _without(docs, others)
+    """Keep the first document of each group of near duplicates; of repeated rows one stays."""
+    rows = _with_row_ids(docs)
+    groups = similarity_groups(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    return _without(rows, groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct())
+    rows = _with_row_ids(docs)
+    leaks = benchmark_leaks(rows.select(F.col("row_id").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(rows, leaks.select(F.col("doc_id").alias("row_id")).distinct()).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +46,23 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return jobs.pack_texts(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the listed ids, which are broadcast up to a million and joined by shuffle beyond."""
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with row_id, which no two rows share, so that every row is judged by its own text.
+
+    That is doc_id, unless rows lack it or share it. Then rows are numbered by doc_id, those without one
+    last, and stored, so that each later read finds the same numbers.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    # The random number lets many rows with one doc_id, or none, spread over tasks.
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.rand(0))
+    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without the listed row_ids, which are broadcast up to a million and joined by shuffle beyond."""
     dropped = dropped.checkpoint()
-    return docs.join(F.broadcast(dropped) if dropped.count() <= 1_000_000 else dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(F.broadcast(dropped) if dropped.count() <= 1_000_000 else dropped, "row_id", "left_anti")
 
 
 STAGES = [
