@@ -21,8 +21,6 @@ SEQUENCE_TOKENS = 2048
 PIECES_PER_TASK = 250_000
 REMEMBERED_WORDS = 1_000_000
 _MARKS = string.punctuation.encode()
-#: The one letter whose lower-case form ends in a mark.
-_DOTTED_I = "\u0130".encode()
 
 
 class _WordIds(dict):
@@ -38,8 +36,8 @@ class _WordIds(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         core = word.rstrip(_MARKS)
-        if core and core != word and b"<|" not in word and core.decode()[-1].isalnum() and not core.endswith(_DOTTED_I):
-            ids = self[core] + self[word[len(core) :]]  # marks after a letter or digit are tokens of their own
+        if core != word and b"<|" not in word and core[-1:].isalnum():  # of bytes: ASCII letters and digits only
+            ids = self[core] + self[word[len(core) :]]  # marks after these are tokens of their own
         else:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = ids
@@ -56,7 +54,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
     """doc_id, piece, start, length and ids (little-endian 32-bit) of every document's pieces.
 
     Each text gets ``end_id`` at its end; only texts longer than ``tokens`` are cut. The tokenizer must
-    lower letters, drop white space and never join characters across it, nor letters with marks after them. A null or empty text is one piece that holds
+    lower letters, drop white space and never join characters across it, nor ASCII letters and digits with
+    marks after them; its special tokens must begin with ``<|``. A null or empty text is one piece that holds
     only ``end_id``. Repeated rows are tokenized one by one; other columns are not read.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -71,7 +70,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
-                words = (text.as_py() or b"").lower().split()  # of bytes: A-Z and ASCII white space only
+                raw = text.as_py() or b""
+                words = raw.lower().split()  # of bytes: A-Z and ASCII white space only
+                if b"<|" in raw:  # special tokens count only as they are spelled
+                    words = [w if b"<|" in w else w.lower() for w in raw.split()]
                 ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
                     part = ids[at : at + 4 * tokens]

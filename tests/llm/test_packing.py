@@ -47,3 +47,15 @@ def test_pieces_cover_the_ids_of_every_text(spark, odd_docs, odd_texts):
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert rows.start.tolist() == [256 * k for k in range(len(rows))] and (rows.length[:-1] == 256).all()
     assert pack(token_pieces(odd_docs.limit(0), path)).count() == 0
+
+
+def test_ids_of_rare_spellings(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up texts with special tokens in several spellings, and letters that are taken apart before marks.
+    texts = ["<|ENDOFTEXT|>", "Some x<|EndOfText|>Y <|endoftext|>. <|StartOfText|> END.", "क़.", "aक़!? İ. É.) It's... 7%, _x_"]
+    rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows}
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
