@@ -26,7 +26,7 @@ _BATCH_BYTES = 8 << 20
 def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
     """page_id, url, payload, payload_bytes, payload_digest and refers_to, the smallest page_id with an equal payload.
 
-    ``refers_to`` is null for that page itself and for payloads under ``least_bytes``. Digests are
+    ``refers_to`` is null for that page itself, for pages without page_id and for payloads under ``least_bytes``. Digests are
     grouped before pages are joined, and the join is on page_id, so many copies of one page don't meet
     in one task. A null html is an empty payload.
     """
@@ -54,9 +54,12 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     """Write the result of ``with_revisits`` as gzip-compressed WARC files below ``folder``.
 
     Spark's text writer ends every row with the blank lines that end a record, so archives can go to any
-    file system that Spark writes to.
+    file system that Spark writes to. Records are named after their page_id. A page without one gets a
+    random name, and its metadata record has no page-id field.
     """
-    page = F.col("page_id").cast("string")
+    captures = captures.withColumn("page_name", F.coalesce(F.col("page_id").cast("string"), F.expr("uuid()")))
+    page = F.col("page_name")
+    page_field = F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(_CRLF)), F.lit(""))
     name = lambda of, kind: F.concat(F.lit("urn:page:"), of, F.lit(f":{kind}"))
     response = name(page, "response")
     url = F.regexp_replace("url", r"[\x00-\x20]", "%20")
@@ -79,7 +82,7 @@ def write_archives(captures: DataFrame, folder: str) -> None:
         F.when(F.col("refers_to").isNull(), _record("response", response, [*shared, digest], F.concat(http, F.col("payload")))).otherwise(
             _record("revisit", response, [*shared, digest, refers, profile], http)
         ),
-        _record("metadata", name(page, "metadata"), [*shared, concurrent], F.concat(F.lit("page-id: "), page, F.lit(_CRLF))),
+        _record("metadata", name(page, "metadata"), [*shared, concurrent], page_field),
     )
     writer = captures.select(records.alias("value")).write.mode("errorifexists")
     writer.option("lineSep", _CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", CAPTURES_PER_FILE).text(folder)

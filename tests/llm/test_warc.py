@@ -30,6 +30,17 @@ def test_archives_give_every_page_back(spark):
         assert r.request.type == "request"
 
 
+def test_pages_without_id_stay_apart(spark):
+    html = ["a" * 120, "a" * 120, "b", None]
+    rows = [(None, f"http://x.example/{i}", h) for i, h in enumerate(html)] + [(5, "http://x.example/4", "a" * 120)]
+    folder = run_folder(spark, "test-archive")
+    warc.write_archives(warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")), folder)
+    captures = {r.response.target_uri: r for r in warc.assemble(warc.read_records(spark, folder)).collect()}
+    assert {u: r.response.payload for u, r in captures.items()} == {u: h or "" for _, u, h in rows}
+    assert all(r.request.target_uri == r.metadata.target_uri == u for u, r in captures.items())
+    assert [captures[u].metadata.fields.get("page-id") for _, u, _ in rows] == [None] * 4 + ["5"]
+
+
 def test_no_pages(spark):
     folder = run_folder(spark, "test-archive")
     warc.write_archives(warc.with_revisits(spark.createDataFrame([], "page_id long, url string, html string")), folder)
