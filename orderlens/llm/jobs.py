@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import chat_format, decontamination, packing, quality_classifier, secrets, toxicity, warc
+from orderlens.llm import bpe, chat_format, decontamination, packing, quality_classifier, secrets, toxicity, warc
 from orderlens.llm.jaccard_join import similarity_groups
 from orderlens.llm.quality_rules import quality_rules
 from orderlens.llm.token_counts import read_vocabulary, token_counts
@@ -112,3 +112,15 @@ def conversation_examples(conversations: DataFrame) -> DataFrame:
 def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return similarity_groups(_table(spark, folder, "documents"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text decoded from them."""
+    path = _tokenizer("byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
