@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, chat_format, decontamination, packing, quality_classifier, secrets, toxicity, warc
+from orderlens.llm.divergence import source_divergence
 from orderlens.llm.jaccard_join import similarity_groups
 from orderlens.llm.quality_rules import quality_rules
 from orderlens.llm.token_counts import read_vocabulary, token_counts
@@ -124,3 +125,8 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and which words tell it apart."""
+    return source_divergence(_table(spark, folder, "documents"))
