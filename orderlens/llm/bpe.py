@@ -3,11 +3,11 @@
 A corpus repeats its words, and each word's ids don't depend on its neighbours. So texts become lists of
 word numbers, every distinct word is encoded once, and the ids are joined back by position:
 
-1. Texts are split before single spaces and stored in chunks, each with its own list of distinct words.
+1. Texts are split before single spaces. Each chunk of documents numbers its distinct words.
 2. The chunks' words are dealt out by hash, so all uses of a word meet in one task, which encodes it once.
 3. Ids return to their chunks and are joined with the word numbers by position.
 
-Words travel in lists. A row for each word of each chunk would take more room than the texts themselves.
+Words and numbers travel in packed lists. A row for each word of each chunk would take more room than the texts.
 """
 
 from __future__ import annotations
@@ -23,13 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlens.session import stored
-
 #: Characters of a chunk; one longer text is a chunk of its own.
-CHUNK_CHARACTERS = 12_000_000
+CHUNK_CHARACTERS = 32_000_000
 #: Distinct words that a task remembers. Beyond that it starts anew and may encode a word again.
 REMEMBERED_WORDS = 2_000_000
 #: A space after a character that isn't white space always begins a token.
@@ -74,11 +71,14 @@ class WordNumbers:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.astype("<u4").tobytes(), "zstd", asbytes=True)
+    """Whole numbers below 2**32, their lowest bytes first, then the next ones: like bytes compress better together."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), "<u4") if n else np.zeros(0, "<u4")
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True) if n else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
 
 
 @lru_cache(maxsize=1)
@@ -98,97 +98,120 @@ def _definition(tokenizer_path: str) -> str:
         return file.read()
 
 
-def word_chunks(docs: DataFrame, special: list[str], buckets: int) -> DataFrame:
-    """Texts as word numbers: chunk, its doc_ids, words per document, numbers, and its distinct words by bucket."""
+#: A row holds either a chunk's texts as word numbers, or one bucket of its words with their numbers.
+#: ``mark`` is a checksum of the chunk's numbers.
+_LISTS = "chunk long, mark long, bucket long, doc_ids array<long>, sizes array<long>, numbers binary, n long, lengths binary, words binary"
+_IDS = "chunk long, mark long, doc_ids array<long>, sizes array<long>, numbers binary, n long, counts binary, ids binary"
+_ARROW = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        known, ids, sizes, numbers, held = WordNumbers(special), [], [], array("I"), 0
-
-        def close() -> pa.RecordBatch:
-            bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in known.words), np.int64, len(known.words))
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            words = pa.array(known.words, pa.string()).take(pa.array(order))
-            dealt = pa.StructArray.from_arrays(
-                [
-                    pa.array(range(buckets), pa.int32()),
-                    pa.array([_packed(order[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(edges, pa.int32()), words),
-                ],
-                ["bucket", "places", "words"],
-            )
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([chunk], pa.int64()),
-                    pa.array([ids], pa.list_(pa.int64())),
-                    pa.array([sizes], pa.list_(pa.int64())),
-                    pa.array([_packed(np.frombuffer(numbers, np.uintc))], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array([0, buckets], pa.int32()), dealt),
-                ],
-                ["chunk", "doc_ids", "sizes", "numbers", "dealt"],
-            )
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], _ARROW[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
+
+
+class _Chunk:
+    """Documents whose texts share one list of distinct words."""
+
+    def __init__(self, special: list[str]):
+        self.known, self.ids, self.sizes, self.numbers, self.characters = WordNumbers(special), [], [], array("I"), 0
+
+    def add(self, doc_id: int | None, text: str) -> None:
+        before = len(self.numbers)
+        self.numbers.extend(self.known.of(text))
+        self.ids.append(doc_id)
+        self.sizes.append(len(self.numbers) - before)
+        self.characters += len(text)
+
+    def rows(self, chunk: int, buckets: int) -> Iterator[pa.RecordBatch]:
+        words = pa.array(self.known.words, pa.large_binary())
+        numbers = np.frombuffer(self.numbers, np.uintc)
+        common = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")  # small numbers for common words
+        rank = np.empty(len(words), np.int64)
+        rank[common] = np.arange(len(words))
+        packed = _packed(rank[numbers])
+        mark = zlib.crc32(packed)
+        yield _batch([(chunk, mark, mark % buckets, self.ids, self.sizes, packed, None, None, None)], _LISTS)
+        bucket = np.fromiter((zlib.crc32(w) % buckets for w in map(str.encode, self.known.words)), np.int64, len(words))[common]
+        for b in range(buckets):
+            if len(places := np.flatnonzero(bucket == b)):
+                part = words.take(pa.array(common[places]))
+                lengths = np.diff(np.frombuffer(part.buffers()[1], np.int64)[: len(part) + 1])
+                text = pa.compress(part.buffers()[2][: lengths.sum()], "zstd", asbytes=True)
+                numbered = _packed(np.concatenate([np.diff(places, prepend=0), lengths]))
+                yield _batch([(chunk, mark, b, None, None, None, len(places), numbered, text)], _LISTS)
+
+
+def word_lists(docs: DataFrame, special: list[str], buckets: int) -> DataFrame:
+    """The documents in chunks, as word numbers and lists of distinct words."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, chunk = TaskContext.get().partitionId() << 32, _Chunk(special)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text, before = text.as_py() or "", len(numbers)
-                numbers.extend(known.of(text))
-                ids.append(doc_id)
-                sizes.append(len(numbers) - before)
-                held += len(text)
-                if held >= CHUNK_CHARACTERS:
-                    yield close()
-                    chunk += 1
-                    known, ids, sizes, numbers, held = WordNumbers(special), [], [], array("I"), 0
-        if ids:
-            yield close()
-
-    dealt = "array<struct<bucket: int, places: binary, words: array<string>>>"
-    return docs.select("doc_id", "text").mapInArrow(number, f"chunk long, doc_ids array<long>, sizes array<long>, numbers binary, dealt {dealt}")
-
-
-def word_ids(words: DataFrame, definition: str, buckets: int) -> DataFrame:
-    """chunk, places, counts and ids for lists of ``words`` (chunk, bucket, places, words); a word is encoded where it is first met."""
-    shared = words.sparkSession.sparkContext.broadcast(definition)
+                chunk.add(doc_id, text.as_py() or "")
+                if chunk.characters >= CHUNK_CHARACTERS:
+                    yield from chunk.rows(at, buckets)
+                    at, chunk = at + 1, _Chunk(special)
+        if chunk.ids:
+            yield from chunk.rows(at, buckets)
+
+    return docs.select("doc_id", "text").mapInArrow(number, _LISTS)
+
+
+def word_ids(lists: DataFrame, definition: str) -> DataFrame:
+    """``lists`` with ids in place of words. A task encodes a word where it first meets it, and passes word numbers on."""
+    shared = lists.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(shared.value), {}
         for batch in batches:
-            for chunk, places, words in zip(batch.column(0), batch.column(1), batch.column(2)):
-                words = words.as_py()
+            for row in range(len(batch)):
+                chunk, mark, _, *texts, n, numbered, words = (c[row].as_py() for c in batch.columns)
+                if words is None:
+                    yield _batch([(chunk, mark, *texts, None, None, None)], _IDS)
+                    continue
+                steps, lengths = _unpacked(numbered, 2 * n).reshape(2, n).astype(np.int64)
+                ends = np.cumsum(lengths).tolist()
+                words = pa.decompress(words, ends[-1], "zstd", asbytes=True)
+                words = [words[a:b] for a, b in zip([0, *ends], ends)]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 new = [w for w in words if w not in known]
                 for at in range(0, len(new), 10_000):
                     part = new[at : at + 10_000]
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)))
+                    found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
                 found = [known[w] for w in words]
-                counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
-                row = [chunk.as_py(), places.as_py(), len(words), _packed(counts), _packed(np.frombuffer(b"".join(found), "<u4"))]
-                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["chunk", "places", "n", "counts", "ids"])
+                counts = np.fromiter(map(len, found), np.int64, n) // 4
+                numbered = _packed(np.concatenate([steps, counts]))
+                yield _batch([(chunk, mark, None, None, None, n, numbered, _packed(np.frombuffer(b"".join(found), "<u4")))], _IDS)
 
-    dealt = words.repartition(buckets, "bucket").select("chunk", "places", "words")
-    return dealt.mapInArrow(encode, "chunk long, places binary, n long, counts binary, ids binary")
+    return lists.mapInArrow(encode, _IDS)
 
 
-def _joined(texts: pa.Table, words: pa.Table) -> pa.Table:
+def join_chunk(rows: pa.Table) -> pa.Table:
     """doc_id and ids of one chunk's documents."""
-    counts, ids, places = [], [], []
-    for at, n, count, found in zip(*(words.column(c).to_pylist() for c in ("places", "n", "counts", "ids"))):
-        places.append(_unpacked(at, n))
-        counts.append(_unpacked(count, n).astype(np.int64))
-        ids.append(_unpacked(found, int(counts[-1].sum())))
+    if len(set(rows.column("mark").to_pylist())) > 1:
+        raise RuntimeError("documents came in another order when a lost task was repeated; store them before encoding")
+    order, counts, ids, text = [], [], [], None
+    for _, _, *texts, n, numbered, found in zip(*(c.to_pylist() for c in rows.columns)):
+        if found is None:
+            text = texts
+            continue
+        steps, count = _unpacked(numbered, 2 * n).reshape(2, n).astype(np.int64)
+        order.append(np.cumsum(steps))
+        counts.append(count)
+        ids.append(_unpacked(found, int(count.sum())))
     none = np.zeros(0, np.int64)
-    counts, ids, places = (np.concatenate(x or [none]) for x in (counts, ids, places))
+    order, counts, ids = (np.concatenate(x or [none]) for x in (order, counts, ids))
     ends = np.append(0, np.cumsum(4 * counts))
     table = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
-    row_of = np.empty(len(places), np.int64)
-    row_of[places] = np.arange(len(places))
-    out = []
-    for doc_ids, sizes, numbers in zip(*(texts.column(c).to_pylist() for c in ("doc_ids", "sizes", "numbers"))):
-        numbers = _unpacked(numbers, sum(sizes))
-        out.append(pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": _runs(table.take(pa.array(row_of[numbers])), np.array(sizes))}))
-    return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
+    row_of = np.empty(len(order), np.int32)
+    row_of[order] = np.arange(len(order))
+    doc_ids, sizes, numbers = text
+    found = table.take(pa.array(row_of[_unpacked(numbers, sum(sizes))]))
+    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": _runs(found, np.array(sizes))})
 
 
 def _runs(values: pa.Array, sizes: np.ndarray) -> pa.Array:
@@ -203,16 +226,14 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     ``tokenizer_path`` is the file of a byte-level BPE that neither normalises texts nor adds a space. Special
     tokens in a text get their own ids. A null or empty text has no ids. Repeated rows are encoded one by
-    one, and columns other than doc_id and text are not read.
+    one, and columns other than doc_id and text are not read. Rows must come in the same order when a task is
+    repeated, as those of a stored table do; otherwise the job stops.
     """
     definition = _definition(tokenizer_path)
     special = [token.content for token in _tokenizer(definition).get_added_tokens_decoder().values()]
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = stored(word_chunks(docs, special, buckets), "word-chunks")
-    words = chunks.select("chunk", F.inline("dealt")).where(F.size("words") > 0)
-    ids = word_ids(words, definition, buckets)
-    texts = chunks.select("chunk", "doc_ids", "sizes", "numbers")
-    return texts.groupBy("chunk").cogroup(ids.groupBy("chunk")).applyInArrow(_joined, "doc_id long, ids binary")
+    dealt = word_lists(docs, special, buckets).repartition(buckets, "bucket")
+    return word_ids(dealt, definition).groupBy("chunk").applyInArrow(join_chunk, "doc_id long, ids binary")
 
 
 def pieces(tokenizer_path: str) -> list[bytes]:
