@@ -32,6 +32,7 @@ REMEMBERED_WORDS = 2_000_000
 #: A space after a character that isn't white space always begins a token.
 _BREAK = re.compile(r"(?<=\S) ")
 _UNUSUAL = re.compile(r"\s ")
+_ZSTD = pa.Codec("zstd", compression_level=6)
 
 
 class _Numbers(dict):
@@ -73,11 +74,11 @@ class WordNumbers:
 def _packed(values: np.ndarray) -> bytes:
     """Whole numbers below 2**32, their lowest bytes first, then the next ones: like bytes compress better together."""
     planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return _ZSTD.compress(planes.tobytes(), asbytes=True)
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True) if n else b"", np.uint8)
+    planes = np.frombuffer(_ZSTD.decompress(data, 4 * n, asbytes=True) if n else b"", np.uint8)
     return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
 
 
@@ -137,7 +138,7 @@ class _Chunk:
             if len(places := np.flatnonzero(bucket == b)):
                 part = words.take(pa.array(common[places]))
                 lengths = np.diff(np.frombuffer(part.buffers()[1], np.int64)[: len(part) + 1])
-                text = pa.compress(part.buffers()[2][: lengths.sum()], "zstd", asbytes=True)
+                text = _ZSTD.compress(part.buffers()[2][: lengths.sum()], asbytes=True)
                 numbered = _packed(np.concatenate([np.diff(places, prepend=0), lengths]))
                 yield _batch([(chunk, mark, b, None, None, None, len(places), numbered, text)], _LISTS)
 
@@ -173,7 +174,7 @@ def word_ids(lists: DataFrame, definition: str) -> DataFrame:
                     continue
                 steps, lengths = _unpacked(numbered, 2 * n).reshape(2, n).astype(np.int64)
                 ends = np.cumsum(lengths).tolist()
-                words = pa.decompress(words, ends[-1], "zstd", asbytes=True)
+                words = _ZSTD.decompress(words, ends[-1], asbytes=True)
                 words = [words[a:b] for a, b in zip([0, *ends], ends)]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
