@@ -71,6 +71,10 @@ class WordNumbers:
         yield from map(self.later.__getitem__, later)
 
 
+def _unzipped(data: bytes, size: int) -> bytes:
+    return _ZSTD.decompress(data, size, asbytes=True) if size else b""
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Whole numbers below 2**32, their lowest bytes first, then the next ones: like bytes compress better together."""
     planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
@@ -78,7 +82,7 @@ def _packed(values: np.ndarray) -> bytes:
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(_ZSTD.decompress(data, 4 * n, asbytes=True) if n else b"", np.uint8)
+    planes = np.frombuffer(_unzipped(data, 4 * n), np.uint8)
     return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
 
 
@@ -174,7 +178,7 @@ def word_ids(lists: DataFrame, definition: str) -> DataFrame:
                     continue
                 steps, lengths = _unpacked(numbered, 2 * n).reshape(2, n).astype(np.int64)
                 ends = np.cumsum(lengths).tolist()
-                words = _ZSTD.decompress(words, ends[-1], asbytes=True)
+                words = _unzipped(words, ends[-1])
                 words = [words[a:b] for a, b in zip([0, *ends], ends)]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()

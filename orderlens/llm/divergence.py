@@ -26,7 +26,7 @@ TOP_TERMS = 200
 #: Distinct terms that a counting task holds before it passes them on.
 HELD_TERMS = 1_000_000
 #: Terms of all sources, about, that meet in one task, and sources on either side of it.
-SLICE_TERMS = 1_000_000
+SLICE_TERMS = 50_000
 BLOCK_SOURCES = 32
 #: Stands for all terms that a source doesn't use.
 NO_TERM = -1
