@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.labelled import class_share, held_out, training_texts
-from orderlens.llm.shingles import WORDS_AND_MARKS, flat_texts, mix
+from orderlens.llm.shingles import WORDS_AND_MARKS, flat_texts, mix, slices
 
 #: Bits of an n-gram's number, and training documents of each class at most.
 FEATURE_BITS = 20
@@ -139,7 +139,7 @@ def filter_documents(docs: DataFrame, model: Model, least: float) -> DataFrame:
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, at)):
             yield batch.filter(pa.array(chances(batch.column(at), shared.value) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

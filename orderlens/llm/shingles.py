@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 20
@@ -86,6 +87,15 @@ def flat_texts(texts: pa.Array) -> Iterator[FlatTexts]:
         first = end
 
 
+def slices(batch: pa.RecordBatch, column: int, size: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts take about ``size`` bytes, so that memory doesn't depend on how long its rows are."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else [0, 0]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield batch.slice(a, b - a)
+
+
 def windows(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words that begin at each word."""
     full = len(words) - width + 1
