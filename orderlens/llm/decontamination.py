@@ -17,6 +17,8 @@ from orderlens.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+#: Ids of candidate documents up to this number are broadcast (8 MB); with more, the texts are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
@@ -40,7 +42,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
 
     Items of fewer than ``width`` words have no shingle and are never reported; neither are null or empty
     texts. Repeated rows with one doc_id or item_id count as one text. Other columns are not read. Spark
-    broadcasts the sketches and candidates while they are small and joins by shuffle beyond that.
+    broadcasts the sketches while they are small and joins by shuffle beyond that.
     """
     items = benchmark.select("item_id", F.explode(shingles(F.col("text"), width)).alias("shingle"))
     items = items.groupBy("item_id").agg(F.collect_set("shingle").alias("shingles"))
@@ -50,6 +52,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
     checkpoint_root(docs.sparkSession)
     candidates = candidates.checkpoint()  # read twice, and much smaller than the texts
     sizes = items.select("item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    held = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(shingles(F.col("text"), width)).alias("shingle"))
+    found = candidates.select("doc_id").distinct()
+    found = F.broadcast(found) if candidates.count() <= BROADCAST_IDS else found
+    held = docs.join(found, "doc_id", "left_semi").select("doc_id", F.explode(shingles(F.col("text"), width)).alias("shingle"))
     shared = held.join(sizes, "shingle").groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("n_shared"), F.first("n_shingles").alias("n_shingles"))
     return shared.where(F.col("n_shared") >= F.col("n_shingles") * containment - 1e-9).join(candidates, ["doc_id", "item_id"], "left_semi")

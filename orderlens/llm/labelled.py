@@ -25,4 +25,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, target: str, most_per_cla
 
 def class_share(labels: DataFrame, target: str) -> float:
     """Share of label 1 among all labels that may be learned, or 0.5 without any."""
-    return labels.where(~held_out() & F.col(target).isin(0, 1)).agg(F.avg(target)).first()[0] or 0.5
+    share = labels.where(~held_out() & F.col(target).isin(0, 1)).agg(F.avg(target)).first()[0]
+    return 0.5 if share is None else float(share)

@@ -26,8 +26,6 @@ CANDIDATE = re.compile(r"(?a)(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z
 
 #: Values of each kind, and of ordinary tokens, that one automaton learns from at most.
 MOST_EXAMPLES = 400
-#: Characters kept of a value.
-LONGEST_EXAMPLE = 200
 #: Confidence parameter of the test that two states behave alike.
 ALPHA = 0.05
 #: Least advantage in log-likelihood per character over ordinary tokens, and in all.
@@ -156,9 +154,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> Iterator[Span]:
-    """Other tokens that could be credentials: those that no known span touches."""
+    """Other tokens that could be credentials: those that no span of ``known``, which is in order, touches."""
+    at = reach = 0
     for m in CANDIDATE.finditer(text):
-        if not any(s.start < m.end() and m.start() < s.end for s in known):
+        while at < len(known) and known[at].start < m.end():
+            reach = max(reach, known[at].end)
+            at += 1
+        if reach <= m.start():
             yield Span("format", m.start(), m.end(), m[0])
 
 
@@ -176,7 +178,7 @@ def learn_formats(docs: DataFrame, most: int = MOST_EXAMPLES) -> dict[str, Autom
             for text in batch.column(0).to_pylist():
                 spans = pattern_spans(text or "")
                 for s in [*spans, *candidates(text or "", spans)]:
-                    held.setdefault(s.kind, set()).add((s.kind, s.value[:LONGEST_EXAMPLE]))
+                    held.setdefault(s.kind, set()).add((s.kind, s.value))
             held = {kind: set(sorted(found, key=rank)[:most]) for kind, found in held.items()}
         rows = [row for found in held.values() for row in sorted(found)]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["kind", "value"])

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from orderlens.llm.secrets import Automaton, find_secrets, learn_automaton, learn_formats, pattern_spans, redact
+from orderlens.llm.jobs import document_secrets
+from orderlens.llm.secrets import CANDIDATE, Automaton, candidates, find_secrets, learn_automaton, learn_formats, pattern_spans, redact
 
 # All credentials here are made up at random for the test.
 R = random.Random(3)
@@ -63,3 +65,21 @@ def test_a_kind_that_few_of_many_documents_hold_is_learned(spark):
     docs = spark.range(200_000).selectExpr("id AS doc_id", "'plain words' AS text").union(rare)
     assert sum(learn_formats(docs)["hex"].ended) == 20
     assert sum(learn_formats(rare, most=7)["hex"].ended) == 7
+
+
+def test_candidates_are_those_that_no_pattern_touches():
+    parts = [random_hex(32), "AKIA" + "Q7" * 9, "token=abc123DEF456ghi7", "plain", "sk-" + "Z9" * 10, "secret:", "x" * 15 + "1", '"']
+    text = " ".join(R.choices(parts, k=3000)).replace(' " ', '"')
+    known = pattern_spans(text)
+    free = [m.span() for m in CANDIDATE.finditer(text) if not any(s.start < m.end() and m.start() < s.end for s in known)]
+    assert free and [(s.start, s.end) for s in candidates(text, known)] == free
+
+
+def test_document_secrets_states_all_columns(spark, tmp_path):
+    texts = [None, "", "é password: hunter2x " + random_hex(30), "none here", random_hex(5000) + " secret=abcdef"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for row in document_secrets(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        count = lambda kind: sum(s.startswith(kind) for s in spans)
+        digest = hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert tuple(row) == (row.doc_id, count("assign"), count("access"), count("hex"), digest, ",".join(spans))
