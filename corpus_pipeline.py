@@ -16,53 +16,60 @@ from orderlens.session import run_folder, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the learned quality score rejects."""
+    """Drop the documents that the learned quality score rejects.
+
+    Null and empty texts are scored as texts without words; repeated rows are scored, and dropped, alike.
+    """
     model = quality_classifier.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality_classifier.filter_documents(docs, model, jobs.LEAST_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; of repeated rows one stays."""
-    rows = _with_row_ids(docs)
-    groups = similarity_groups(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    return _without(rows, groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))).select(docs.columns)
+    """Keep the first document of each group of near duplicates; of repeated rows one stays. Texts without words all stay."""
+    rows, row = _with_row_ids(docs)
+    groups = similarity_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    return _without(rows, groups.where("doc_id != component_id").select(F.col("doc_id").alias(row)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    rows = _with_row_ids(docs)
-    leaks = benchmark_leaks(rows.select(F.col("row_id").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(rows, leaks.select(F.col("doc_id").alias("row_id")).distinct()).select(docs.columns)
+    """Drop documents that hold a benchmark item. Null and empty texts stay, and repeated rows go or stay together."""
+    rows, row = _with_row_ids(docs)
+    leaks = benchmark_leaks(rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(rows, leaks.select(F.col("doc_id").alias(row)).distinct())
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts and count the characters anew."""
+    """Replace secrets in the texts and, where there is a column n_chars, count the characters anew. All rows stay."""
     clean = secrets.redact(docs, secrets.learn_formats(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.withColumns({c: F.length("text").cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences; a null or empty text is only an end token."""
     return jobs.pack_texts(docs)
 
 
-def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with row_id, which no two rows share, so that every row is judged by its own text.
+def _with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a new column that no two rows share, so that every row is judged by its own text, and its name.
 
-    That is doc_id, unless rows lack it or share it. Then rows are numbered by doc_id, those without one
+    It holds doc_id, unless rows lack that or share it. Then rows are numbered by doc_id, those without one
     last, and stored, so that each later read finds the same numbers.
     """
+    row = "row_id"
+    while row in docs.columns:
+        row += "_"
     if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.withColumn("row_id", F.col("doc_id"))
+        return docs.withColumn(row, F.col("doc_id")), row
     # The random number lets many rows with one doc_id, or none, spread over tasks.
     ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.rand(0))
-    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+    return stored(ordered.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows`` without the listed row_ids, which are broadcast up to a million and joined by shuffle beyond."""
+    """``rows`` without those that ``dropped``, a single column, lists. Up to a million are broadcast, more are joined by shuffle."""
+    (row,) = dropped.columns
     dropped = dropped.checkpoint()
-    return rows.join(F.broadcast(dropped) if dropped.count() <= 1_000_000 else dropped, "row_id", "left_anti")
+    return rows.join(F.broadcast(dropped) if dropped.count() <= 1_000_000 else dropped, row, "left_anti").drop(row)
 
 
 STAGES = [
