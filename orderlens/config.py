@@ -118,6 +118,23 @@ SOFT_FRICTION_OTP = "SOFT_FRICTION_OTP"
 MONITOR = "MONITOR"
 ALLOW = "ALLOW"
 
+# The measured value that an analyst sees beside each reason code.
+EVIDENCE = {
+    "HIGH_DISCOUNT": "discount_pct",
+    "DISCOUNT_SEVERITY": "discount_pct",
+    "COUPON_REPEAT_USER": "coupon_orders_user",
+    "COUPON_DEVICE_REUSE": "coupon_users_per_device",
+    "PAYMENT_FAIL_SPIKE": "failed_attempts",
+    "NEW_USER": "days_since_signup",
+    "NEW_USER_COUPON": "days_since_signup",
+    "COD_ORDER": "net_amount",
+    "HIGH_RTO_PINCODE": "pincode_rto_rate",
+    "PINCODE_REUSE": "pincode_orders_count",
+    "DEVICE_REUSE": "device_orders_count",
+    "VALUE_OUTLIER": "net_amount_z",
+    "REFUND_HISTORY": "prior_refunds_count",
+}
+
 # Fixed experiment-plan rows published with the controls impact view (metric, note).
 EXPERIMENT_PLAN = (
     ("Experiment Window (weeks)", "2-4"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import APPLIED_RULES
-from orderlens.operators import approx, cleaning, rings, rollups, sampling, signals
+from orderlens.operators import approx, cleaning, coordination, rings, rollups, sampling, scoring, signals
 from orderlens.plans import (
     batch,
     controls,
@@ -20,6 +20,7 @@ from orderlens.plans import (
     losses,
     memo,
     models,
+    outcomes,
     patterns,
     quality,
     queue,
@@ -157,6 +158,12 @@ def order_risk_score(spark: SparkSession, root: str) -> DataFrame:
     return _scored(spark, root).select("order_id", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3")
 
 
+def order_reason_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's top reasons with the measured value behind each."""
+    pairs = [c for i in (1, 2, 3) for c in (f"reason_{i}", f"evidence_{i}")]
+    return scoring.with_evidence(_scored(spark, root)).select("order_id", *pairs)
+
+
 def recommended_action(spark: SparkSession, root: str) -> DataFrame:
     return queue.with_action(_scored(spark, root)).select("order_id", "risk_band", "recommended_action")
 
@@ -360,6 +367,13 @@ def device_user_rings(spark: SparkSession, root: str) -> DataFrame:
     return rings.device_user_rings(cleaning.clean_users(inputs.users), cleaning.clean_sessions(inputs.sessions))
 
 
+def coordinated_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that several shared devices and postcodes tie together."""
+    inputs = _inputs(spark, root)
+    users, sessions, orders = cleaning.clean_users(inputs.users), cleaning.clean_sessions(inputs.sessions), cleaning.clean_orders(inputs.orders)
+    return coordination.coordinated_account_groups(coordination.identifier_links(users, sessions, orders))
+
+
 def ring_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
     inputs = _inputs(spark, root)
     found = rings.device_user_rings(cleaning.clean_users(inputs.users), cleaning.clean_sessions(inputs.sessions))
@@ -417,3 +431,19 @@ def order_time_backtest(spark: SparkSession, root: str) -> DataFrame:
     The score of every order stays in a folder of its own below the checkpoint folder.
     """
     return cutoff_table(stored(order_time_scores(_inputs(spark, root)), "order-time-scores"))
+
+
+def monthly_loss_prevented(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud loss per month, how much of it the recommended controls would have prevented, and the good orders they'd have hit."""
+    return outcomes.monthly_loss_prevented(order_time_scores(_inputs(spark, root)))
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """For every score the probability that an order goes bad, beside what the latest orders did.
+
+    The probability of every order stays in a folder of its own below the checkpoint folder.
+    """
+    scores = stored(order_time_scores(_inputs(spark, root)), "order-time-scores")
+    calibration = outcomes.score_calibration(scores)
+    stored(outcomes.bad_probabilities(scores, calibration), "order-bad-probability")
+    return calibration

@@ -94,3 +94,12 @@ def recommended_action(
 ) -> Column:
     """First matching control rule from the band and the three reasons only."""
     return F.expr(action_sql(band_col, reasons))
+
+
+def with_evidence(scored: DataFrame) -> DataFrame:
+    """``scored`` with ``evidence_1`` to ``evidence_3``: the measured value behind each top reason, null without one."""
+
+    def evidence(reason: str) -> Column:
+        return F.coalesce(*[F.when(F.col(reason) == code, F.col(column).cast("double")) for code, column in config.EVIDENCE.items()])
+
+    return scored.withColumns({f"evidence_{i}": evidence(f"reason_{i}") for i in (1, 2, 3)})

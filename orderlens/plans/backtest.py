@@ -61,7 +61,7 @@ def refund_changes(orders: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def order_time_scores(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> DataFrame:
-    """Every dated order with its score at order time, whether it turned out bad, and its loss."""
+    """Every dated order with its score, band and reasons at order time, whether it turned out bad, and its loss."""
     users = cleaning.clean_users(inputs.users)
     account = users.select("user_id", "signup_ts").join(signals.user_device(users), "user_id")
     orders = orders_with_rollups(inputs).where("order_ts IS NOT NULL").withColumns(signals.order_flags(rules))
@@ -123,7 +123,7 @@ def order_time_scores(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES)
     scored = scoring.add_score(df.withColumns(signals.threshold_flags(rules)), rules)
     lost_return = (F.col("cod_flag") == 1) & (F.col("rto_flag") == 1)
     return scored.select(
-        "order_id", "order_ts", "risk_score",
+        "order_id", "order_ts", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3",
         ((F.col("refund_flag") == 1) | lost_return).alias("bad"),
         (F.col("refund_amount") + F.when(lost_return, F.col("net_amount")).otherwise(0.0)).alias("loss"),
     )

@@ -4,46 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlens.operators.ranking import top_rows
 from orderlens.plans import fact as fact_plan
 from orderlens.plans import patterns, queue, validation, views, weekly
+from orderlens.plans.snapshots import Snapshots
+from orderlens.plans.tables_io import write_table
 from orderlens.session import stored
-from orderlens.sources.tables import CSV_OPTIONS, INPUT_NAMES, RawInputs, load_inputs, load_table
+from orderlens.sources.tables import INPUT_NAMES, RawInputs, load_inputs, load_table
 
 
 def _written(spark: SparkSession, counts: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(counts, f"{name_col} string, rows bigint")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write as ``parquet`` or ``csv`` (replacing any earlier output at ``path``) and return the rows written."""
-    if fmt == "csv":
-        # Spark would cut times to milliseconds.
-        times = {f.name: F.col(f.name).cast("string") for f in df.schema if f.dataType.typeName().startswith("timestamp")}
-        df = df.withColumns(times) if times else df
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    else:
-        df.write.mode("overwrite").format(fmt).save(path)
-    return read_written(df.sparkSession, path, df.schema, fmt).count()
-
-
-def read_written(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """A table that ``write_table`` wrote; CSV can't tell empty from missing text and gives '' for both."""
-    if fmt != "csv":
-        return spark.read.schema(schema).format(fmt).load(path)
-    table = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-    return table.fillna("")
-
-
 def land_raw_inputs(spark: SparkSession, root: str, output_root: str, fmt: str = "parquet") -> DataFrame:
     """Read each input, normalise names and text, parse times, and land it as a typed table.
 
-    Landing keeps every row.  A missing input raises naming it before anything
-    is written.
+    Landing keeps every row and, beside the declared columns, every other one.  A missing input raises
+    naming it before anything is written.
     """
-    frames = {name: load_table(spark, root, name, fmt) for name in INPUT_NAMES}
+    frames = {name: load_table(spark, root, name, fmt, others=True) for name in INPUT_NAMES}
     counts = []
     for name, df in frames.items():
         typed = df.drop("_src_file", "_src_row")
@@ -52,18 +33,19 @@ def land_raw_inputs(spark: SparkSession, root: str, output_root: str, fmt: str =
 
 
 def risk_batch_run(inputs: RawInputs, output_root: str) -> DataFrame:
-    """Build, validate, then write the five curated tables (overwriting earlier outputs).
+    """Build, validate, then publish the five curated tables in place of the earlier ones.
 
     The scored fact is stored once in the shared checkpoint folder, so the
     validation and the four downstream tables read that copy and an executor
     loss does not recompute the whole fact.  Nothing is written to
-    ``output_root`` unless validation passes.
+    ``output_root`` unless validation passes, and readers of its ``Snapshots``
+    go over to all five new tables at once.
     """
     return publish(stored(fact_plan.fact_orders_enriched(inputs), "fact"), output_root)
 
 
 def publish(fact: DataFrame, output_root: str, fmt: str = "parquet") -> DataFrame:
-    """Validate a stored fact, then write it and the four tables derived from it; rows per written table."""
+    """Validate a stored fact, then publish it and the four tables derived from it together; rows per table."""
     report = validation.validate_fact(fact).first()
     validation.raise_if_invalid(report)
     user_weekly = weekly.user_risk_weekly(fact)
@@ -74,8 +56,7 @@ def publish(fact: DataFrame, output_root: str, fmt: str = "parquet") -> DataFram
         "kpi_weekly": weekly.kpi_weekly(user_weekly),
         "patterns_summary": patterns.patterns_summary(fact),
     }
-    counts = [(name, write_table(df, f"{output_root.rstrip('/')}/{name}", fmt)) for name, df in outputs.items()]
-    return _written(fact.sparkSession, counts, "table_name")
+    return Snapshots(output_root).publish(outputs, fmt).select("table_name", "rows")
 
 
 def csv_batch_run(spark: SparkSession, root: str, output_root: str) -> DataFrame:
@@ -85,7 +66,7 @@ def csv_batch_run(spark: SparkSession, root: str, output_root: str) -> DataFrame
         inputs.table(name)  # a missing file fails here, before any work
     fact = stored(fact_plan.fact_orders_enriched(inputs), "fact")
     publish(fact, output_root, "csv")
-    return read_written(spark, f"{output_root.rstrip('/')}/fact_orders_enriched", fact.schema, "csv")
+    return Snapshots(output_root).read(spark, "fact_orders_enriched")
 
 
 def sample_fact(fact: DataFrame, n: int = 2000) -> DataFrame:

@@ -126,9 +126,12 @@ def with_row_position(df: DataFrame, fmt: str = "parquet") -> DataFrame:
     )
 
 
-def name_columns(df: DataFrame, name: str) -> DataFrame:
+def name_columns(df: DataFrame, name: str, others: bool = False) -> DataFrame:
     """The declared columns of input ``name`` under their declared names, and the row position if there is one.
 
+    With ``others``, columns that aren't declared stay too, trimmed, in lower case and with underscores for
+    spaces and hyphens; of several that are then named alike, the first.
+
     A stored name stands for a declared one whatever its case, outer spaces, and spaces or hyphens in place
     of underscores; the exact name wins over such a variant. Without the key column (the first declared) the
     input can't be used, and an error says so.
@@ -138,7 +141,8 @@ def name_columns(df: DataFrame, name: str) -> DataFrame:
     for stored in df.columns:
         spelled = re.sub("[ -]", "_", stored.strip()).lower()
         column = OTHER_NAMES.get(name, {}).get(spelled, spelled)
-        if column in declared and (column not in found or stored == column):
+        known = column in declared or others and stored not in ("_src_file", "_src_row")
+        if known and (column not in found or stored == column):
             found[column] = stored
     if declared[0] not in found:
         raise ValueError(f"Raw input '{name}' has no column '{declared[0]}', only {df.columns}")
@@ -241,14 +245,16 @@ class RawInputs:
         return self.table(self._ATTRS[attr])
 
 
-def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read, standardise and type one input (row positions kept for ordered inputs)."""
+def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", others: bool = False) -> DataFrame:
+    """Read, standardise and type one input (row positions kept for ordered inputs, undeclared columns if ``others``)."""
     df = read_input(spark, root, name, fmt)
     keep: tuple[str, ...] = ()
     if name in ORDERED_INPUTS:
         df = with_row_position(df, fmt)
         keep = ("_src_file", "_src_row")
-    return conform(standardize(name_columns(df, name)), name, keep)
+    named = name_columns(df, name, others)
+    keep += tuple(c for c in named.columns if c not in declared_schema(name).names and c not in keep)
+    return conform(standardize(named), name, keep)
 
 
 def load_inputs(spark: SparkSession, root: str, fmt: str = "parquet") -> RawInputs:

@@ -7,7 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import batch
+from orderlens.plans import batch, snapshots
+from orderlens.plans.snapshots import Snapshots
+from orderlens.plans.tables_io import read_written, write_table
 from orderlens.sources.product_feed import flatten_product_feed
 from orderlens.sources.tables import load_inputs, load_table
 
@@ -40,8 +42,8 @@ def test_written_csv_comes_back_and_is_replaced(spark, tmp_path):
     rows = spark.createDataFrame([(1, 'a, "b"\nc', 0.1), (2, None, None)], "id long, text string, x double")
     rows = rows.withColumn("at", F.expr("timestamp_ntz'2026-02-03 10:00:00.123456'"))
     for _ in range(2):
-        assert batch.write_table(rows, path, "csv") == 2
-    got = batch.read_written(spark, path, rows.schema, "csv").orderBy("id").collect()
+        assert write_table(rows, path, "csv") == 2
+    got = read_written(spark, path, rows.schema, "csv").orderBy("id").collect()
     assert [tuple(r)[:3] for r in got] == [(1, 'a, "b"\nc', 0.1), (2, "", None)]
     assert got[0]["at"].microsecond == 123456
 
@@ -54,11 +56,43 @@ def test_missing_file_is_named(spark, tmp_path):
         load_inputs(spark, str(tmp_path), "csv").product_feed
 
 
-def test_batch_replaces_tables_and_keeps_them_when_validation_fails(spark, sf_small, odd_dir, tmp_path):
-    out = str(tmp_path)
-    first = {tuple(r) for r in batch.risk_batch_run(load_inputs(spark, sf_small), out).collect()}
-    assert {tuple(r) for r in batch.risk_batch_run(load_inputs(spark, sf_small), out).collect()} == first
-    fact = spark.read.parquet(f"{out}/fact_orders_enriched")
+def test_batch_publishes_all_tables_or_none(spark, sf_small, tmp_path, monkeypatch):
+    out = Snapshots(str(tmp_path))
+    first = {tuple(r) for r in batch.risk_batch_run(load_inputs(spark, sf_small), out.root).collect()}
+    assert len(first) == 5
+    state = lambda: {(r["table_name"], out.read(spark, r["table_name"]).count()) for r in out.manifest(spark).collect()}
+    assert state() == first
+    fact = out.read(spark, "fact_orders_enriched")
     with pytest.raises(RuntimeError, match="surplus"):
-        batch.publish(fact.union(fact), out)
-    assert {(name, spark.read.parquet(f"{out}/{name}").count()) for name, _ in first} == first
+        batch.publish(fact.union(fact), out.root)
+    assert state() == first
+
+    # A run that stops between two tables.
+    written = []
+
+    def write_two(df, path, fmt):
+        if len(written) == 2:
+            raise OSError("disk full")
+        written.append(path)
+        return write_table(df, path, fmt)
+
+    smaller = fact.where("order_id % 2 = 0")
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "write_table", write_two)
+        with pytest.raises(OSError):
+            batch.publish(smaller, out.root)
+    assert len(written) == 2 and state() == first
+
+    second = {tuple(r) for r in batch.publish(smaller, out.root).collect()}
+    assert state() == second != first
+    assert out.read(spark, "fact_orders_enriched", version=1).count() == fact.count()
+    with pytest.raises(FileNotFoundError):
+        Snapshots(str(tmp_path / "none")).read(spark, "kpi_weekly")
+
+
+def test_undeclared_columns_are_landed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, " x ", 2.5, "a")], "refund_id long, ` Gift-Note ` string, netAmount double, `order id` string")
+    rows.write.parquet(str(tmp_path / "refunds.parquet"))
+    landed = load_table(spark, str(tmp_path), "refunds", others=True)
+    assert landed.select("refund_id", "gift_note", "netamount").first() == (1, "x", 2.5)
+    assert "netamount" not in load_table(spark, str(tmp_path), "refunds").columns
