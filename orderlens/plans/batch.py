@@ -46,17 +46,21 @@ def risk_batch_run(inputs: RawInputs, output_root: str) -> DataFrame:
 
 def publish(fact: DataFrame, output_root: str, fmt: str = "parquet") -> DataFrame:
     """Validate a stored fact, then publish it and the four tables derived from it together; rows per table."""
+    return Snapshots(output_root).publish(curated_tables(fact), fmt).select("table_name", "rows")
+
+
+def curated_tables(fact: DataFrame) -> dict[str, DataFrame]:
+    """The five tables of the batch, from a stored fact that passes validation."""
     report = validation.validate_fact(fact).first()
     validation.raise_if_invalid(report)
     user_weekly = weekly.user_risk_weekly(fact)
-    outputs = {
+    return {
         "fact_orders_enriched": fact,
         "fact_user_risk_weekly": user_weekly,
         "investigation_queue": queue.investigation_queue(fact),
         "kpi_weekly": weekly.kpi_weekly(user_weekly),
         "patterns_summary": patterns.patterns_summary(fact),
     }
-    return Snapshots(output_root).publish(outputs, fmt).select("table_name", "rows")
 
 
 def csv_batch_run(spark: SparkSession, root: str, output_root: str) -> DataFrame:

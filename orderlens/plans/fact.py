@@ -52,6 +52,8 @@ def order_lines(inputs: RawInputs) -> DataFrame:
 
 def order_rollups(inputs: RawInputs) -> dict[str, DataFrame]:
     """The five per-order rollups keyed by order_id."""
+    if inputs.rollups is not None:
+        return inputs.rollups
     lines = order_lines(inputs)
     return {
         "items": rollups.item_rollup(lines),

@@ -193,7 +193,8 @@ class RawInputs:
     Tables are loaded on first use, so a job touching three inputs only reads
     three.  Build one from a folder with ``from_root`` or from DataFrames
     already in hand with ``from_frames``; both go through the same
-    standardisation and typing.
+    standardisation and typing.  ``rollups`` holds per-order rollups that are
+    known already and needn't be made from rows.
     """
 
     _ATTRS = {
@@ -208,8 +209,9 @@ class RawInputs:
         "product_feed": "product_feed",
     }
 
-    def __init__(self, loader: Callable[[str], DataFrame]):
+    def __init__(self, loader: Callable[[str], DataFrame], rollups: dict[str, DataFrame] | None = None):
         self._loader = loader
+        self.rollups = rollups
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
