@@ -40,10 +40,6 @@ class RuleSet:
     medium_from: int = 30
     high_from: int = 50
 
-    @property
-    def total_weight(self) -> float:
-        return float(sum(s.weight for s in self.signals))
-
 
 # Signal columns, weights and reason codes of the applied rule set, in tie order.
 # Discount severity carries weight 12 but is never computed (always 0).

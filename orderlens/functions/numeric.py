@@ -22,19 +22,6 @@ def round_half_even(col: Column | str, digits: int) -> Column:
     return F.rint(_col(col) * F.lit(scale)) / F.lit(scale)
 
 
-def clamp01(col: Column | str) -> Column:
-    """Null becomes 0, then the value is clipped to [0, 1]."""
-    return F.least(F.greatest(F.coalesce(_col(col).cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
-
-
 def safe_rate(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, 0 when the denominator is 0 or null."""
     return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(0.0))
-
-
-def discount_pct(gross: Column | str, discount: Column | str) -> Column:
-    """Discount as a percent of gross: 0 when gross is 0, floored at 0, no upper cap."""
-    g = coerce_double(gross, 0.0)
-    d = coerce_double(discount, 0.0)
-    pct = F.when(g == 0, F.lit(0.0)).otherwise(d / g * F.lit(100.0))
-    return F.greatest(pct, F.lit(0.0))

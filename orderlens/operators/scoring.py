@@ -44,14 +44,6 @@ def band_sql(score_col: str, rules: RuleSet) -> str:
     )
 
 
-def band(score: Column, rules: RuleSet) -> Column:
-    return (
-        F.when(score >= rules.high_from, F.lit("High"))
-        .when(score >= rules.medium_from, F.lit("Medium"))
-        .otherwise(F.lit("Low"))
-    )
-
-
 def add_score(fact: DataFrame, rules: RuleSet = config.APPLIED_RULES, prefix: str = "") -> DataFrame:
     """Add ``{prefix}risk_score``, ``risk_band`` and ``reason_1..3``; absent signals count as 0."""
     present = set(fact.columns)
