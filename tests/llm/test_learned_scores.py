@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import quality_classifier, toxicity
+from orderlens.llm.labelled import class_share
 from tests.llm.conftest import prose
 
 LABELS = "doc_id long, quality int, toxic int, score double"
@@ -67,3 +68,9 @@ def test_block_max_search_is_exact():
         every = np.sort(dense[:, terms] @ weights)[::-1]
         _, cosines = index.nearest(terms, weights, 10)
         assert np.allclose(cosines, every[every > 0][:10])
+
+
+def test_share_of_a_class_that_never_occurs(spark):
+    labels = spark.createDataFrame([(i, 0) for i in range(50)], "doc_id long, quality int")
+    assert class_share(labels, "quality") == 0.0
+    assert class_share(labels.limit(0), "quality") == 0.5
