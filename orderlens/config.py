@@ -114,6 +114,15 @@ SOFT_FRICTION_OTP = "SOFT_FRICTION_OTP"
 MONITOR = "MONITOR"
 ALLOW = "ALLOW"
 
+# Minutes of working time that each control takes.
+REVIEW_MINUTES = {
+    HOLD_FOR_MANUAL_REVIEW: 15,
+    MANUAL_REVIEW: 15,
+    CALL_VERIFICATION: 10,
+    SOFT_FRICTION_OTP: 2,
+    OTP_ADDRESS_CONFIRMATION: 2,
+}
+
 # The measured value that an analyst sees beside each reason code.
 EVIDENCE = {
     "HIGH_DISCOUNT": "discount_pct",

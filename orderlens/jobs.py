@@ -10,13 +10,17 @@ write, checkpoint or keep streaming progress use the folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.config import APPLIED_RULES
 from orderlens.operators import approx, cleaning, coordination, rings, rollups, sampling, scoring, signals
 from orderlens.plans import (
+    alarms,
     batch,
+    combinations,
     controls,
     coupon_terms,
+    forecast,
     losses,
     memo,
     models,
@@ -24,6 +28,7 @@ from orderlens.plans import (
     patterns,
     quality,
     queue,
+    review,
     segments,
     signal_tables,
     validation,
@@ -31,7 +36,7 @@ from orderlens.plans import (
     weekly,
 )
 from orderlens.plans import fact as fact_plan
-from orderlens.plans.backtest import cutoff_table, order_time_scores
+from orderlens.plans.backtest import cutoff_table, order_time_fact, order_time_scores
 from orderlens.session import run_folder, stored
 from orderlens.sources.product_feed import flatten_product_feed
 from orderlens.sources.tables import INPUT_NAMES, RawInputs, load_inputs, name_columns, read_input
@@ -447,3 +452,39 @@ def score_calibration(spark: SparkSession, root: str) -> DataFrame:
     calibration = outcomes.score_calibration(scores)
     stored(outcomes.bad_probabilities(scores, calibration), "order-bad-probability")
     return calibration
+
+
+# Planning and watching ------------------------------------------------------------
+
+
+def kpi_alarms_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Dates on which refunds, returns, payment failures or cancellations climbed above their usual rate."""
+    return alarms.kpi_alarms_daily(fact_plan.orders_with_rollups(_inputs(spark, root), ("payments", "refunds", "shipments")))
+
+
+def refund_forecast_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds of each order week so far, and those still to be expected."""
+    inputs = _inputs(spark, root)
+    return forecast.refund_forecast_weekly(cleaning.clean_orders(inputs.orders), inputs.refunds)
+
+
+def risky_attribute_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of coupon, postcode, payment method, channel, device type and category that go bad unusually often."""
+    inputs = _inputs(spark, root)
+    orders = fact_plan.orders_with_rollups(inputs, ("top_category", "refunds", "shipments")).withColumns(signals.order_flags(APPLIED_RULES))
+    return combinations.risky_attribute_combinations(fact_plan.with_session(orders, inputs))
+
+
+def trial_sample_size(spark: SparkSession, root: str) -> DataFrame:
+    """How many rings of accounts, and weeks, a trial of each planned control needs."""
+    fact = order_time_fact(_inputs(spark, root)).select("user_id", "order_ts", "risk_band", "bad", *controls.TRIAL_SIGNALS)
+    fact = stored(fact, "trial-orders")
+    return controls.trial_sample_size(fact, experiment_arms(spark, root))
+
+
+def weekly_review_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The flagged orders to check each week, so that half the time that all would take covers the most expected loss."""
+    columns = ("order_id", "order_ts", "net_amount", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3", "bad")
+    fact = stored(order_time_fact(_inputs(spark, root)).select(*columns), "review-orders")
+    chances = outcomes.score_calibration(fact).select("risk_score", "bad_probability")
+    return review.weekly_review_plan(fact.join(F.broadcast(chances), "risk_score", "left"))

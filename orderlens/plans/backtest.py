@@ -60,8 +60,8 @@ def refund_changes(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     return steps.withColumn("refunded", F.col("refunded") - F.lag("refunded", 1, 0).over(in_order)).where("refunded != 0")
 
 
-def order_time_scores(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> DataFrame:
-    """Every dated order with its score, band and reasons at order time, whether it turned out bad, and its loss."""
+def order_time_fact(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> DataFrame:
+    """Every dated order with its signals, score, band and reasons at order time, whether it turned out bad, and its loss."""
     users = cleaning.clean_users(inputs.users)
     account = users.select("user_id", "signup_ts").join(signals.user_device(users), "user_id")
     orders = orders_with_rollups(inputs).where("order_ts IS NOT NULL").withColumns(signals.order_flags(rules))
@@ -122,10 +122,18 @@ def order_time_scores(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES)
     ).withColumn("net_amount_z", signals.zscore())
     scored = scoring.add_score(df.withColumns(signals.threshold_flags(rules)), rules)
     lost_return = (F.col("cod_flag") == 1) & (F.col("rto_flag") == 1)
-    return scored.select(
-        "order_id", "order_ts", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3",
-        ((F.col("refund_flag") == 1) | lost_return).alias("bad"),
-        (F.col("refund_amount") + F.when(lost_return, F.col("net_amount")).otherwise(0.0)).alias("loss"),
+    return scored.withColumns(
+        {
+            "bad": (F.col("refund_flag") == 1) | lost_return,
+            "loss": F.col("refund_amount") + F.when(lost_return, F.col("net_amount")).otherwise(0.0),
+        }
+    )
+
+
+def order_time_scores(inputs: RawInputs, rules: RuleSet = config.APPLIED_RULES) -> DataFrame:
+    """The score, band, reasons and outcome columns of ``order_time_fact``."""
+    return order_time_fact(inputs, rules).select(
+        "order_id", "order_ts", "risk_score", "risk_band", "reason_1", "reason_2", "reason_3", "bad", "loss"
     )
 
 

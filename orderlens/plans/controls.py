@@ -86,3 +86,47 @@ def experiment_arms(users: DataFrame, rings: DataFrame, salt: int = 17) -> DataF
     placed = placed.withColumn("ring_id", F.coalesce("ring_id", "user_id"))
     half = F.pmod(F.xxhash64(F.lit(salt), F.col("ring_id")), F.lit(2)) == 0
     return placed.withColumn("arm", F.when(half, "treatment").otherwise("control"))
+
+
+#: The orders that each planned control is for, by their signals at order time.
+TRIALS = {
+    "COUPON_RESTRICTION": "coupon_used_flag = 1 AND coupon_device_reuse_flag = 1",
+    "NEW_USER_OTP": "new_user_plus_coupon = 1",
+    "COD_CONFIRMATION": "cod_flag = 1 AND high_rto_pincode_flag = 1",
+    "MANUAL_REVIEW": "risk_band = 'High'",
+}
+TRIAL_SIGNALS = ("coupon_used_flag", "coupon_device_reuse_flag", "new_user_plus_coupon", "cod_flag", "high_rto_pincode_flag")
+#: Four times (1.96 + 0.84) squared: both arms together, 5% significance, 80% power. Then the drop to be shown.
+POWER_FACTOR = 31.4
+EXPECTED_DROP = 0.1
+
+
+def trial_sample_size(orders: DataFrame, arms: DataFrame) -> DataFrame:
+    """Per planned control, the rings and weeks that a trial needs to show a tenth fewer bad orders.
+
+    ``orders`` are the order-time fact, whose first and last time give the weeks that they cover; ``arms`` is the
+    result of ``experiment_arms``. Accounts of a ring share an arm, so the spread is measured between rings, not orders.
+    """
+    covered = orders.agg(F.timestamp_diff("MICROSECOND", F.min("order_ts"), F.max("order_ts")).alias("us")).first()["us"]
+    weeks = (covered or 0) / (7 * 86_400_000_000)
+    targets = F.array_compact(F.array(*[F.when(F.expr(rule), F.lit(name)) for name, rule in TRIALS.items()]))
+    meant = orders.where("user_id IS NOT NULL").select("user_id", "bad", targets.alias("controls")).where(F.size("controls") > 0)
+    placed = meant.join(arms.select("user_id", "ring_id"), "user_id")
+    per_ring = placed.select("ring_id", "bad", F.explode("controls").alias("control")).groupBy("control", "ring_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("b")
+    )
+    sums = per_ring.groupBy("control").agg(
+        F.sum("n").alias("orders"), F.count(F.lit(1)).alias("rings"), F.sum("b").alias("bad"),
+        *[F.sum(F.col(x).cast("double") * F.col(y)).alias(x + y) for x, y in ("bb", "bn", "nn")],
+    )
+    every = orders.sparkSession.createDataFrame([(name,) for name in TRIALS], "control string")
+    p = F.col("bad_rate")
+    # The sum of (b - p n) squared over rings.
+    spread = (F.col("bb") - 2 * p * F.col("bn") + p * p * F.col("nn")) / (F.col("rings") - 1)
+    shown = EXPECTED_DROP * p * F.col("orders") / F.col("rings")
+    found = every.join(sums, "control", "left").fillna(0, ["orders", "rings", "bad"])
+    found = found.withColumn("bad_rate", F.when(F.col("orders") > 0, F.col("bad") / F.col("orders")))
+    found = found.withColumn("rings_needed", F.when((F.col("rings") > 1) & (p > 0), POWER_FACTOR * spread / (shown * shown)))
+    found = found.withColumn("weeks_needed", F.col("rings_needed") / F.col("rings") * F.lit(weeks))
+    drop = EXPECTED_DROP * F.sqrt(F.col("weeks_needed") / 4)
+    return found.select("control", "orders", "rings", "bad_rate", "rings_needed", "weeks_needed", drop.alias("drop_shown_in_4_weeks"))
