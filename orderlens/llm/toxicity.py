@@ -1,12 +1,15 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The vocabulary holds the terms (whole words and word beginnings) that training labels mark as telling.
+The vocabulary holds the terms (whole words and word beginnings) that training labels mark as telling. All other
+terms of a text count as one more, so a text that holds a few telling words among many is unlike one full of them.
+Votes become scores by a curve fitted to examples that were left out of the index that judged them.
 Examples lie in an inverted index cut into blocks; each block stores the largest weight of each term,
 which bounds the cosine of all its examples, so blocks that can't hold a nearest example are skipped.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,11 +24,15 @@ from orderlens.llm.shingles import WORDS_AND_MARKS, flat_texts
 MOST_PER_CLASS = 3000
 NEIGHBOURS = 15
 #: Lengths in bytes of the word beginnings that are terms beside whole words.
-HEADS = (4, 5, 6)
+HEADS = (5, 6, 7, 8)
 #: Least chi-square of a telling term, beyond chance for some 100,000 terms, and terms kept at most.
 LEAST_TELLING = 40.0
 MOST_TERMS = 4096
+#: Weight of the term for all other terms, beside its inverse document frequency.
+OTHERS = 2.0
 BLOCK = 256
+#: Parts of the examples that are left out in turn to fit scores to votes.
+PARTS = 5
 
 
 def term_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -42,19 +49,20 @@ def term_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def term_counts(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Numbers and counts of each text's vocabulary terms, in row order; ``vocabulary`` is sorted."""
+    """Numbers and counts of each text's vocabulary terms, in row order; ``vocabulary`` is sorted.
+
+    The number after the last one stands for all other terms together.
+    """
     for part, (terms, rows) in zip(flat_texts(texts), term_hashes(texts)):
-        n = len(part.offsets) - 1
-        if not len(vocabulary):
-            yield from [(np.zeros(0, np.int64),) * 2] * n
-            continue
-        place = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
-        known = np.flatnonzero(vocabulary[place] == terms)
-        pairs, counts = np.unique(rows[known] * len(vocabulary) + place[known], return_counts=True)
-        edges = np.searchsorted(pairs, np.arange(n + 1) * len(vocabulary))
+        n, width = len(part.offsets) - 1, len(vocabulary) + 1
+        place = np.searchsorted(vocabulary, terms)
+        if len(vocabulary):
+            place[vocabulary[np.minimum(place, width - 2)] != terms] = width - 1
+        pairs, counts = np.unique(rows * width + place, return_counts=True)
+        edges = np.searchsorted(pairs, np.arange(n + 1) * width)
         for i in range(n):
             a, b = edges[i], edges[i + 1]
-            yield pairs[a:b] - i * len(vocabulary), counts[a:b]
+            yield pairs[a:b] - i * width, counts[a:b]
 
 
 class BlockMaxIndex:
@@ -93,12 +101,16 @@ class BlockMaxIndex:
 
 
 class Model(NamedTuple):
-    """``odds`` turns votes of a sample with even classes into those of the corpus; ``unmatched`` is the score without a known term."""
+    """``odds`` turns votes of a sample with even classes into those of the corpus, ``curve`` votes into scores.
+
+    ``unmatched`` is the score of a text without a telling term.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
     index: BlockMaxIndex
     odds: float
+    curve: np.ndarray
     unmatched: float
 
 
@@ -124,10 +136,10 @@ def _weighted(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[n
 
 
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """Documents of the whole corpus that hold each term, and their number. Tasks add up their own before the shuffle."""
+    """Documents of the whole corpus that hold each term or others, and their number. Tasks add up their own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary) + 1, np.int64)
+        total = np.zeros(len(vocabulary) + 2, np.int64)
         for batch in batches:
             total[-1] += len(batch)
             for terms, _ in term_counts(batch.column(0), vocabulary):
@@ -136,7 +148,7 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "n"])
 
     rows = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(len(vocabulary) + 1, np.int64)
+    total = np.zeros(len(vocabulary) + 2, np.int64)
     for r in rows:
         total[r.term] = r.n
     return total[:-1], int(total[-1])
@@ -168,17 +180,47 @@ def fit(docs: DataFrame, labels: DataFrame, target: str = "toxic", most_per_clas
     vocabulary = telling_terms([np.frombuffer(r.row, np.uint64) for r in sample] or [np.zeros(0, np.uint64)], np.array([r.label for r in sample], np.int64))
     frequency, n_docs = document_frequencies(docs, vocabulary)
     idf = np.log(1 + n_docs / np.maximum(frequency, 1))
+    idf[-1] *= OTHERS
     examples = sorted((r.row, r.label) for r in chosen.mapInArrow(counted(vocabulary), "label int, row binary").collect())
     vectors = [_weighted(*np.frombuffer(row, np.int64).reshape(2, -1), idf) for row, _ in examples]
     marks = np.array([label for _, label in examples], np.int64)
-    known = np.array([len(terms) > 0 for terms, _ in vectors], bool)
+    known = np.array([is_telling(terms, vocabulary) for terms, _ in vectors], bool)
     share = min(max(class_share(labels, target), 1e-4), 1 - 1e-4)
     even = marks.mean() if len(set(marks.tolist())) == 2 else share
     odds = share / (1 - share) * (1 - even) / even
     rest = marks[~known]
     ones = odds * (rest.sum() + share)
-    index = BlockMaxIndex([v for v, k in zip(vectors, known) if k], marks[known], len(vocabulary))
-    return Model(vocabulary, idf, index, odds, float(ones / (ones + len(rest) - rest.sum() + 1 - share)))
+    # Copies of a text fall in one part, so none is judged by another.
+    part = np.array([zlib.crc32(row) % PARTS for row, _ in examples], np.int64)
+    votes = np.full(len(marks), np.nan)
+    for out in range(PARTS):
+        judges = np.flatnonzero(part != out)
+        index = BlockMaxIndex([vectors[i] for i in judges], marks[judges], len(idf))
+        for i in np.flatnonzero((part == out) & known):
+            votes[i] = vote(index, *vectors[i], odds)[0]
+    curve = fit_curve(votes[known], marks[known], odds)
+    return Model(vocabulary, idf, BlockMaxIndex(vectors, marks, len(idf)), odds, curve, float(ones / (ones + len(rest) - rest.sum() + 1 - share)))
+
+
+def is_telling(terms: np.ndarray, vocabulary: np.ndarray) -> bool:
+    """Whether a text's term numbers, in order, hold any of the vocabulary."""
+    return len(terms) > 0 and terms[0] < len(vocabulary)
+
+
+def fit_curve(votes: np.ndarray, labels: np.ndarray, odds: float) -> np.ndarray:
+    """Slope and intercept of the logistic curve from a vote's log-odds to the chance of label 1.
+
+    Newton's method in steps of at most 1. Few or one-sided votes leave it near (1, 0), which keeps votes as they are.
+    """
+    start = np.array([1.0, 0.0])
+    x = np.stack([np.log(votes / (1 - votes)), np.ones(len(votes))], 1)
+    curve, weight = start.copy(), np.where(labels == 1, odds, 1.0)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ curve))
+        slope = x.T @ (weight * (p - labels)) + curve - start
+        bend = (x.T * (weight * p * (1 - p))) @ x + np.eye(2)
+        curve -= np.clip(np.linalg.solve(bend, slope), -1, 1)
+    return np.maximum(curve, [0.01, -np.inf])
 
 
 def vote(index: BlockMaxIndex, terms: np.ndarray, weights: np.ndarray, odds: float, k: int = NEIGHBOURS) -> tuple[float, np.ndarray, np.ndarray]:
@@ -198,11 +240,14 @@ def score(docs: DataFrame, model: Model, neighbours: int = NEIGHBOURS) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, idf, index, odds, unmatched = shared.value
+        vocabulary, idf, index, odds, curve, unmatched = shared.value
         for batch in batches:
             scores, labels, cosines = [], [], []
             for terms, counts in term_counts(batch.column(1), vocabulary):
-                value, near, close = vote(index, *_weighted(terms, counts, idf), odds, neighbours) if len(terms) and index.blocks else (unmatched, (), ())
+                value, near, close = unmatched, (), ()
+                if is_telling(terms, vocabulary):
+                    value, near, close = vote(index, *_weighted(terms, counts, idf), odds, neighbours)
+                    value = float(1 / (1 + np.exp(-curve[0] * np.log(value / (1 - value)) - curve[1])))
                 scores.append(value)
                 labels.append(list(near))
                 cosines.append(list(close))
