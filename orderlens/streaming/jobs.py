@@ -5,7 +5,8 @@ keeps its progress in a checkpoint folder, and maintains a stored table
 through an exactly-once ``foreachBatch`` sink.  ``trigger`` defaults to
 ``availableNow`` (process what has arrived, then stop), which is how a
 scheduled incremental job runs; pass ``{"processingTime": "1 minute"}`` for a
-continuously running one.  Every job returns the current stored result as a
+continuously running one.  A micro-batch takes ``files_per_batch`` arrived files
+of each source.  Every job returns the current stored result as a
 DataFrame, equal to the batch result over all rows seen so far.
 """
 
@@ -36,7 +37,7 @@ def _start(stream: DataFrame, sink, checkpoint: str, trigger: dict | None, outpu
 # Payments ---------------------------------------------------------------------
 
 
-def payment_rollup_stream(spark: SparkSession, source: str, state: str, trigger: dict | None = None) -> DataFrame:
+def payment_rollup_stream(spark: SparkSession, source: str, state: str, trigger: dict | None = None, files_per_batch: int = 1) -> DataFrame:
     """Per-order attempts, failures and successes kept current from the payment stream.
 
     A stateful streaming aggregation (update mode) holds the running counts in
@@ -45,7 +46,7 @@ def payment_rollup_stream(spark: SparkSession, source: str, state: str, trigger:
     """
     log = BatchLog(f"{state}/table", "order_id bigint, payment_attempts bigint, failed_attempts bigint, "
                                      "success_attempts bigint")
-    payments = payment_flags(file_stream(spark, source, SCHEMAS["payments"]))
+    payments = payment_flags(file_stream(spark, source, SCHEMAS["payments"], files_per_batch))
     counts = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_attempts"),
         F.sum("is_failed").cast("bigint").alias("failed_attempts"),
@@ -60,7 +61,8 @@ def payment_rollup_stream(spark: SparkSession, source: str, state: str, trigger:
 
 
 def card_testing_alerts_stream(
-    spark: SparkSession, source: str, orders: DataFrame, state: str, min_failed: int = 3, trigger: dict | None = None
+    spark: SparkSession, source: str, orders: DataFrame, state: str, min_failed: int = 3, trigger: dict | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Accounts with at least ``min_failed`` failed attempts in one clock hour.
 
@@ -74,7 +76,7 @@ def card_testing_alerts_stream(
     failed_log = BatchLog(f"{state}/failed", "user_id bigint, window_start timestamp_ntz, order_id bigint")
     alert_log = BatchLog(f"{state}/alerts", "user_id bigint, window_start timestamp_ntz, failed_attempts bigint, "
                                             "orders bigint")
-    stream = file_stream(spark, source, SCHEMAS["payments"]).where(
+    stream = file_stream(spark, source, SCHEMAS["payments"], files_per_batch).where(
         F.col("ingested_at") <= F.col("payment_ts") + F.expr(LATENESS)
     )
 
@@ -113,14 +115,14 @@ def card_testing_alerts_stream(
 SESSION_COLUMNS = ("session_id", "user_id", "session_ts", "device_id", "device_type", "channel", "ingested_at")
 
 
-def session_dedup_stream(spark: SparkSession, source: str, state: str, trigger: dict | None = None) -> DataFrame:
+def session_dedup_stream(spark: SparkSession, source: str, state: str, trigger: dict | None = None, files_per_batch: int = 1) -> DataFrame:
     """Latest version of each session, kept as rows arrive (late rows however late)."""
     schema = ", ".join(f"{c} {t}" for c, t in (
         ("session_id", "bigint"), ("user_id", "bigint"), ("session_ts", "timestamp_ntz"), ("device_id", "string"),
         ("device_type", "string"), ("channel", "string"), ("ingested_at", "timestamp_ntz"),
     ))
     log = BatchLog(f"{state}/table", schema)
-    stream = file_stream(spark, source, SCHEMAS["shop_sessions"])
+    stream = file_stream(spark, source, SCHEMAS["shop_sessions"], files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         stripped = batch.select(
@@ -136,14 +138,14 @@ def session_dedup_stream(spark: SparkSession, source: str, state: str, trigger:
 
 
 def _membership_stream(
-    spark: SparkSession, source: str, state: str, keys: dict[str, F.Column], trigger: dict | None
+    spark: SparkSession, source: str, state: str, keys: dict[str, F.Column], trigger: dict | None, files_per_batch: int
 ) -> DataFrame:
     """Log distinct (keys, session_id, user_id) members of on-time sessions; return the log."""
     names = list(keys)
     types = {"window_start": "timestamp_ntz", "event_date": "date"}
     schema = ", ".join(f"{k} {types.get(k, 'string')}" for k in names) + ", session_id bigint, user_id bigint"
     log = BatchLog(f"{state}/members", schema)
-    stream = file_stream(spark, source, SCHEMAS["shop_sessions"]).where(
+    stream = file_stream(spark, source, SCHEMAS["shop_sessions"], files_per_batch).where(
         F.col("ingested_at") <= F.col("session_ts") + F.expr(LATENESS)
     )
 
@@ -156,25 +158,25 @@ def _membership_stream(
 
 
 def hourly_channel_sessions_stream(spark: SparkSession, source: str, state: str,
-                                   trigger: dict | None = None) -> DataFrame:
+                                   trigger: dict | None = None, files_per_batch: int = 1) -> DataFrame:
     """Sessions and accounts per (hour, channel), counting sessions up to seven days late."""
     keys = {
         "window_start": F.date_trunc("hour", "session_ts").cast("timestamp_ntz"),
         "channel": F.coalesce(lower_text("channel"), F.lit("unknown")),
     }
-    members = _membership_stream(spark, source, state, keys, trigger)
+    members = _membership_stream(spark, source, state, keys, trigger, files_per_batch)
     return members.groupBy("window_start", "channel").agg(
         F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users")
     )
 
 
-def device_daily_users_stream(spark: SparkSession, source: str, state: str, trigger: dict | None = None) -> DataFrame:
+def device_daily_users_stream(spark: SparkSession, source: str, state: str, trigger: dict | None = None, files_per_batch: int = 1) -> DataFrame:
     """Sessions and distinct accounts per (device, day), exposing shared and farm devices."""
     keys = {
         "device_id": F.coalesce(strip_text("device_id"), F.lit("unknown")),
         "event_date": F.to_date("session_ts"),
     }
-    members = _membership_stream(spark, source, state, keys, trigger)
+    members = _membership_stream(spark, source, state, keys, trigger, files_per_batch)
     return members.groupBy("device_id", "event_date").agg(
         F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users")
     )
@@ -184,7 +186,8 @@ def device_daily_users_stream(spark: SparkSession, source: str, state: str, trig
 
 
 def refund_history_alerts_stream(
-    spark: SparkSession, source: str, orders: DataFrame, state: str, min_orders: int = 2, trigger: dict | None = None
+    spark: SparkSession, source: str, orders: DataFrame, state: str, min_orders: int = 2, trigger: dict | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Accounts with at least ``min_orders`` refunded orders, kept current as refunds arrive.
 
@@ -194,7 +197,7 @@ def refund_history_alerts_stream(
     """
     users = cleaning.clean_orders(orders).where(F.col("user_id").isNotNull()).select("order_id", "user_id")
     log = BatchLog(f"{state}/orders", "order_id bigint, refund_amount double")
-    stream = file_stream(spark, source, SCHEMAS["refunds"])
+    stream = file_stream(spark, source, SCHEMAS["refunds"], files_per_batch)
     sums = stream.groupBy("order_id").agg(
         F.sum(F.coalesce(F.nanvl(F.col("refund_amount"), F.lit(0.0)), F.lit(0.0))).alias("refund_amount")
     )
@@ -212,7 +215,8 @@ def refund_history_alerts_stream(
 
 
 def live_order_scoring_stream(
-    spark: SparkSession, sources: dict[str, str], inputs: RawInputs, state: str, trigger: dict | None = None
+    spark: SparkSession, sources: dict[str, str], inputs: RawInputs, state: str, trigger: dict | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Keep the score of every order current as orders, payments, shipments and refunds arrive.
 
@@ -231,7 +235,7 @@ def live_order_scoring_stream(
 
     def arrivals(name: str) -> DataFrame:
         """The input's rows in a column of its name, beside an empty column for each other input."""
-        rows = file_stream(spark, sources[name], ARRIVAL_SCHEMAS[name])
+        rows = file_stream(spark, sources[name], ARRIVAL_SCHEMAS[name], files_per_batch)
         empty = {other: F.lit(None).cast(f"struct<{ARRIVAL_SCHEMAS[other]}>") for other in sources}
         return rows.select(*[(F.struct("*") if other == name else column).alias(other) for other, column in empty.items()])
 
