@@ -24,7 +24,6 @@ from orderlens.operators.dedup import keep_latest
 from orderlens.plans import batch
 from orderlens.plans import fact as fact_plan
 from orderlens.plans.snapshots import Snapshots
-from orderlens.session import stored
 from orderlens.sources.tables import RawInputs
 
 #: Key and time of the inputs whose latest version per key counts.
@@ -72,7 +71,7 @@ def known_inputs(state: dict[str, DataFrame]) -> RawInputs:
         "refunds": state["refunds"].withColumn("refund_flag", (F.col("refund_amount") > 0).cast("int")),
         "shipments": state["shipments"],
     }
-    return RawInputs(state.__getitem__, ready)
+    return RawInputs(state.__getitem__, ready, one_version=True)
 
 
 def take_in(load: RawInputs, load_id: str, outputs: Snapshots) -> DataFrame:
@@ -86,10 +85,14 @@ def take_in(load: RawInputs, load_id: str, outputs: Snapshots) -> DataFrame:
         if not before.where(F.col("load_id") == load_id).isEmpty():
             return outputs.manifest(spark, version)
         loads = before.union(loads)
+    draft = outputs.draft(spark)
     state = {}
     for name, rows in _arrived(load, version + 1).items():
         rows = outputs.read(spark, f"state_{name}", version).unionByName(rows) if current else rows
-        state[name] = stored(MERGE[name](rows), f"state-{name}")
-    fact = stored(fact_plan.fact_orders_enriched(known_inputs(state)), "fact")
-    tables = batch.curated_tables(fact)
-    return outputs.publish({**tables, **{f"state_{name}": df for name, df in state.items()}, "state_loads": loads})
+        state[name] = draft.write(f"state_{name}", MERGE[name](rows))
+    draft.write("state_loads", loads)
+    fact = draft.write("fact_orders_enriched", fact_plan.fact_orders_enriched(known_inputs(state)))
+    for name, df in batch.curated_tables(fact).items():
+        if df is not fact:
+            draft.write(name, df)
+    return draft.publish()

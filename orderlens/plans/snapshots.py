@@ -31,21 +31,20 @@ class Snapshots:
         found = committed_folders(spark, f"{self.root}/manifest/{'*' if version is None else f'{version:012d}-*'}")
         return spark.read.schema(MANIFEST).parquet(found[-1]) if found else spark.createDataFrame([], MANIFEST)
 
+    def draft(self, spark: SparkSession) -> Draft:
+        """The next snapshot, which readers see once it is published."""
+        last = self.manifest(spark).first()
+        return Draft(self, spark, last["version"] + 1 if last else 1)
+
     def publish(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> DataFrame:
         """Write all ``tables``, then make them the current snapshot; returns its manifest.
 
         Of two runs that publish at once, both are complete and one becomes the current snapshot.
         """
-        spark = next(iter(tables.values())).sparkSession
-        last = self.manifest(spark).first()
-        version = last["version"] + 1 if last else 1
-        run = f"{version:012d}-{uuid.uuid4().hex}"
-        rows = []
+        draft = self.draft(next(iter(tables.values())).sparkSession)
         for name, df in tables.items():
-            path = f"tables/{run}/{name}"
-            rows.append((version, name, path, fmt, df.schema.json(), write_table(df, f"{self.root}/{path}", fmt)))
-        spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{self.root}/manifest/{run}")
-        return self.manifest(spark, version)
+            draft.write(name, df, fmt)
+        return draft.publish()
 
     def read(self, spark: SparkSession, name: str, version: int | None = None) -> DataFrame:
         """One table of a snapshot. Read several tables with one ``version`` to be sure that they belong together."""
@@ -53,3 +52,23 @@ class Snapshots:
         if row is None:
             raise FileNotFoundError(f"No published table '{name}' below {self.root}")
         return read_written(spark, f"{self.root}/{row['path']}", StructType.fromJson(json.loads(row["schema"])), row["format"])
+
+
+class Draft:
+    """A snapshot in the making. What is written can be read at once, so tables made from others don't need a copy of them."""
+
+    def __init__(self, snapshots: Snapshots, spark: SparkSession, version: int):
+        self.snapshots, self.spark, self.version = snapshots, spark, version
+        self.run = f"{version:012d}-{uuid.uuid4().hex}"
+        self.rows: list[tuple] = []
+
+    def write(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+        """Write one table and return it as written."""
+        path = f"tables/{self.run}/{name}"
+        self.rows.append((self.version, name, path, fmt, df.schema.json(), write_table(df, f"{self.snapshots.root}/{path}", fmt)))
+        return read_written(self.spark, f"{self.snapshots.root}/{path}", df.schema, fmt)
+
+    def publish(self) -> DataFrame:
+        """Make the written tables the current snapshot; returns its manifest."""
+        self.spark.createDataFrame(self.rows, MANIFEST).coalesce(1).write.parquet(f"{self.snapshots.root}/manifest/{self.run}")
+        return self.snapshots.manifest(self.spark, self.version)

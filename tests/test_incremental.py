@@ -40,3 +40,15 @@ def test_loads_in_any_split_equal_a_rebuild(spark, sf_small, tmp_path, monkeypat
     got = rounded(out.read(spark, "fact_orders_enriched"))
     want = rounded(fact_plan.fact_orders_enriched(RawInputs.from_frames(frames)))
     assert len(got) > early and got == want
+
+
+def test_a_load_writes_its_state_and_fact_once(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderlens.plans.fact.stored", lambda df, purpose: copies.append(purpose) or df)
+    copies: list[str] = []
+    written: list[str] = []
+    write = snapshots.write_table
+    monkeypatch.setattr(snapshots, "write_table", lambda df, path, fmt: written.append(path.rsplit("/", 1)[1]) or write(df, path, fmt))
+    monkeypatch.setattr("orderlens.plans.incremental.stored", lambda df, purpose: copies.append(purpose) or df, raising=False)
+    manifest = take_in(RawInputs.from_root(spark, sf_small), "only", Snapshots(str(tmp_path)))
+    assert copies == ["order-base"]
+    assert sorted(written) == sorted(r["table_name"] for r in manifest.collect()) and len(set(written)) == len(written)
