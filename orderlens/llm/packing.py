@@ -19,7 +19,9 @@ from orderlens.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs. Only its last sequences can stay part-filled, so more would save nothing.
 PIECES_PER_TASK = 250_000
-REMEMBERED_WORDS = 1_000_000
+#: A worker remembers the ids of so many words, none of them longer than this many bytes: about 100 MB.
+REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 64
 _MARKS = string.punctuation.encode()
 
 
@@ -40,7 +42,8 @@ class _WordIds(dict):
             ids = self[core] + self[word[len(core) :]]  # marks after these are tokens of their own
         else:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 

@@ -6,7 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from orderlens.llm.packing import best_two_fit, pack, token_pieces
+from orderlens.llm.packing import _WordIds, best_two_fit, pack, token_pieces
 
 
 def check_places(lengths, sequence, offset, capacity):
@@ -59,3 +59,10 @@ def test_ids_of_rare_spellings(spark):
     rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
     got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows}
     assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
+def test_long_words_are_not_remembered():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = _WordIds(file.read())
+    assert known[b"stone"] and known[b"stone" * 1000]
+    assert list(known) == [b"stone"]
